@@ -68,3 +68,13 @@ def day_key(ts: Column | str) -> Column:
     """Hour key of the midnight of the day of ``ts`` (ends in ``00``)."""
     ts = _col(ts)
     return (F.year(ts) * 1000000 + F.month(ts) * 10000 + F.dayofmonth(ts) * 100).cast("int")
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a zone-less timestamp, by wall clock.
+
+    No session time zone is involved, so differences never jump at daylight
+    saving changes.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, _col(ts))
