@@ -154,3 +154,43 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in AUDITED_TABLES
 )
+
+
+def _null_profile_sql() -> str:
+    from starhouse.sources.feeds import FEED_SCHEMAS
+
+    parts = []
+    for t in FEEDS:
+        cols = [c.strip().split(" ")[0] for c in FEED_SCHEMAS[t].split(",")]
+        parts += [
+            f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count "
+            f"FROM {t}"
+            for c in cols
+        ]
+    return " UNION ALL ".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _null_profile_sql()
+
+
+def _bounds_sql() -> str:
+    def big(c, scale, limit):
+        return (f"count(*) FILTER (WHERE {c} IS NOT NULL AND "
+                f"abs(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,18)), {scale})) >= {limit})")
+
+    def long_id(c):
+        return f"count(*) FILTER (WHERE length({c}) > 50)"
+
+    checks = [
+        ("business_feed", [("business_id", long_id("business_id")), ("latitude", big("latitude", 6, 1000)),
+                           ("longitude", big("longitude", 6, 1000)), ("stars", big("stars", 1, 10))]),
+        ("user_feed", [("user_id", long_id("user_id")), ("average_stars", big("average_stars", 2, 10))]),
+        ("review_feed", [("review_id", long_id("review_id")), ("stars", big("stars", 1, 10))]),
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {expr} AS violations FROM {t}"
+        for t, cols in checks for c, expr in cols
+    )
+
+
+CHECK_VALUE_BOUNDS_SQL = _bounds_sql()

@@ -72,3 +72,14 @@ def read_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_users(read_feed(spark, data_dir, "user_feed"))
+
+
+def review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest delivered version of every review, with the number of delivered copies."""
+    return latest_per_key(read_feed(spark, data_dir, "review_feed"), ["review_id"], copies_col="copies")
+
+
+REVIEW_VERSIONS_SQL = f"""
+WITH c AS (SELECT review_id, count(*) AS copies FROM review_feed GROUP BY review_id)
+SELECT r.*, c.copies FROM ({CURRENT_REVIEW_SQL}) r JOIN c ON r.review_id = c.review_id
+"""
