@@ -427,3 +427,68 @@ DIM_USER_INSERT_NEW_SQL = MAINTENANCE_SQL["dim_user_insert_new"]
 DIM_USER_UPDATE_SQL = MAINTENANCE_SQL["dim_user_update"]
 SURROGATE_KEYS_SQL = MAINTENANCE_SQL["surrogate_keys"]
 DIM_BUSINESS_HISTORY_SQL = MAINTENANCE_SQL["dim_business_history"]
+
+
+# ---------------------------------------------------------------- refresh job
+
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """(inserted_rows, updated_rows, final_rows) between two versions of a keyed table."""
+    cols = [c for c in after.columns if c != key]
+    b = before.select(key, *[F.col(c).alias("_b_" + c) for c in cols], F.lit(True).alias("_old"))
+    a = after.select(key, *cols, F.lit(True).alias("_new"))
+    j = a.join(b, key, "full")
+    same = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col("_b_" + c))
+        same = term if same is None else same & term
+    return j.agg(
+        F.count_if(F.col("_new") & F.col("_old").isNull()).alias("inserted_rows"),
+        F.count_if(F.col("_new") & F.col("_old") & ~same).alias("updated_rows"),
+        F.count_if(F.col("_new")).alias("final_rows"),
+    )
+
+
+def refresh_dimensions(stored: dict[str, DataFrame], incoming_businesses: DataFrame,
+                       incoming_users: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Apply one delivery to stored location, business and user dimensions.
+
+    In order: new locations (NULL-safe matching, so a repeat adds nothing), the
+    business upsert, the user update and the insertion of new users.  The next
+    version of each table is written under ``folder``.
+    """
+    new_loc = new_locations(stored["dim_location"], incoming_businesses, null_safe=True)
+    loc = write_table(append_locations(stored["dim_location"], new_loc), table_path(folder, "dim_location"))
+    incoming = prepare_incoming_businesses(incoming_businesses, loc)
+    biz = write_table(upsert_businesses(stored["dim_business"], incoming), table_path(folder, "dim_business"))
+    updated = update_users(stored["dim_user"], incoming_users)
+    users = write_table(insert_new_users(updated, incoming_users), table_path(folder, "dim_user"))
+    return {"dim_location": loc, "dim_business": biz, "dim_user": users}
+
+
+REFRESH_KEYS = {"dim_location": "location_key", "dim_business": "business_key", "dim_user": "user_key"}
+
+
+def refresh_summary(stored: dict[str, DataFrame], refreshed: dict[str, DataFrame]) -> DataFrame:
+    out = None
+    for name, key in REFRESH_KEYS.items():
+        part = changed_rows(stored[name], refreshed[name], key).select(
+            F.lit(name).alias("table_name"), "inserted_rows", "updated_rows", "final_rows"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the latest business delivery (and that delivery's users) to dimensions
+    built from all earlier deliveries; one summary row per refreshed table."""
+    businesses = read_feed(spark, data_dir, "business_feed")
+    users = read_feed(spark, data_dir, "user_feed")
+    latest = businesses.agg(F.max("batch_id")).first()[0]
+    folder = run_folder(spark, "warehouse_refresh")
+    older_b, new_b = _split(businesses, latest)
+    older_u, new_u = _split(users, latest)
+    loc, biz = stored_business_tables(spark, older_b, table_path(folder, "stored"))
+    stored = {"dim_location": loc, "dim_business": biz,
+              "dim_user": stored_users(spark, older_u, table_path(folder, "stored"))}
+    refreshed = refresh_dimensions(stored, new_b, new_u, table_path(folder, "next"))
+    return refresh_summary(stored, refreshed)
