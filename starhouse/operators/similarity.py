@@ -3,7 +3,7 @@
 Texts become sets of word 3-shingles.  Texts with exactly the same shingle set
 are grouped first by a fingerprint, so copies cost one signature, not one each.
 Each distinct set gets ``bands * rows`` MinHash values computed with built-in
-hash functions; two sets become candidates when all ``rows`` values of some band
+hash functions and ``min`` aggregates; two sets become candidates when all ``rows`` values of some band
 agree, which happens with probability ``1 - (1 - J**rows)**bands`` for Jaccard
 similarity J.  Candidates are then checked with the exact Jaccard similarity,
 so every reported pair is exact and only recall depends on the hashing.
@@ -27,16 +27,28 @@ def words(text: Column) -> Column:
 def shingles(word_list: Column, k: int = SHINGLE_WORDS) -> Column:
     """Distinct runs of ``k`` consecutive words of a word array (NULL below ``k`` words).
 
-    ``word_list`` should be a column reference: it is read once per run.
+    The array is zipped with copies of itself shifted by 1..k-1, so each run is
+    built from its own zipped element and the word array is read a fixed number
+    of times per text, not once per word.
     """
-    starts = F.sequence(F.lit(0), F.size(word_list) - k)
-    runs = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(word_list, i + 1, k)))
-    return F.when(F.size(word_list) >= k, F.array_distinct(runs))
+    n = F.size(word_list)
+    shifted = [F.slice(word_list, i + 1, F.greatest(n - i, F.lit(0))) for i in range(k)]
+    zipped = F.arrays_zip(*shifted)
+    names = [str(i) for i in range(k)]
+    full = F.filter(zipped, lambda z: z[names[-1]].isNotNull())
+    runs = F.transform(full, lambda z: F.concat_ws(" ", *[z[name] for name in names]))
+    return F.when(n >= k, F.array_distinct(runs))
 
 
-def minhash_signature(sets: Column, n: int) -> Column:
-    """``n`` MinHash values of a string set, hash ``i`` being xxhash64 of (element, i)."""
-    return F.array(*[F.array_min(F.transform(sets, lambda s, i=i: F.xxhash64(s, F.lit(i)))) for i in range(n)])
+def minhash_signatures(sets: DataFrame, id_col: str, set_col: str, n: int) -> DataFrame:
+    """(id, _sig): ``n`` MinHash values per set, hash ``i`` being xxhash64(element hash, i).
+
+    The sets are exploded and reduced with ``n`` ``min`` aggregates: plain
+    generated code with map-side partial aggregation, one row per set after it.
+    """
+    elements = sets.select(id_col, F.explode(set_col).alias("_e")).select(id_col, F.xxhash64("_e").alias("_h"))
+    mins = elements.groupBy(id_col).agg(*[F.min(F.xxhash64("_h", F.lit(i))).alias(f"_m{i}") for i in range(n)])
+    return mins.select(id_col, F.array(*[F.col(f"_m{i}") for i in range(n)]).alias("_sig"))
 
 
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.7,
@@ -49,23 +61,24 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     keyed = keyed.checkpoint()
     members = keyed.select("_id", "_fp")
     # One row per distinct shingle set, materialised once: signatures, bands and
-    # the exact check all read it.
+    # the exact check all read it.  The row id is stable on checkpointed data.
     distinct_sets = keyed.groupBy("_fp").agg(F.first("_sh").alias("_sh")).checkpoint()
-    signed = distinct_sets.select("_fp", "_sh", minhash_signature(F.col("_sh"), bands * rows).alias("_sig"))
+    distinct_sets = distinct_sets.withColumn("_doc", F.monotonically_increasing_id())
+    signed = minhash_signatures(distinct_sets, "_doc", "_sh", bands * rows)
     banded = signed.select(
-        "_fp",
+        "_doc",
         F.posexplode(F.array(*[
             F.xxhash64(F.slice("_sig", b * rows + 1, rows)) for b in range(bands)
         ])).alias("_band", "_bucket"),
     )
-    left = banded.select(F.col("_fp").alias("_fa"), "_band", "_bucket")
-    right = banded.select(F.col("_fp").alias("_fb"), "_band", "_bucket")
-    candidates = left.join(right, ["_band", "_bucket"]).where(F.col("_fa") < F.col("_fb")).select(
-        "_fa", "_fb"
+    left = banded.select(F.col("_doc").alias("_da"), "_band", "_bucket")
+    right = banded.select(F.col("_doc").alias("_db"), "_band", "_bucket")
+    candidates = left.join(right, ["_band", "_bucket"]).where(F.col("_da") < F.col("_db")).select(
+        "_da", "_db"
     ).distinct()
-    sa = distinct_sets.select(F.col("_fp").alias("_fa"), F.col("_sh").alias("_sa"))
-    sb = distinct_sets.select(F.col("_fp").alias("_fb"), F.col("_sh").alias("_sb"))
-    scored = candidates.join(sa, "_fa").join(sb, "_fb").select(
+    sa = distinct_sets.select(F.col("_doc").alias("_da"), F.col("_fp").alias("_fa"), F.col("_sh").alias("_sa"))
+    sb = distinct_sets.select(F.col("_doc").alias("_db"), F.col("_fp").alias("_fb"), F.col("_sh").alias("_sb"))
+    scored = candidates.join(sa, "_da").join(sb, "_db").select(
         "_fa", "_fb",
         (F.size(F.array_intersect("_sa", "_sb")) / F.size(F.array_union("_sa", "_sb"))).alias("similarity"),
     ).where(F.col("similarity") >= threshold)

@@ -15,7 +15,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.quality import duplicate_keys, null_counts
 from starhouse.plans import calendar as cal
 from starhouse.plans import dimensions as dims
 from starhouse.plans import facts
@@ -47,14 +46,26 @@ class KeyCheckError(ValueError):
 
 
 def check_keys(name: str, df: DataFrame) -> None:
-    """Raise ``KeyCheckError`` when a declared key of ``name`` repeats or is NULL."""
-    for cols in TABLE_KEYS.get(name, []):
-        nulls = null_counts(df, cols).where(F.col("null_count") > 0).limit(1).collect()
-        if nulls:
-            raise KeyCheckError(f"{name}: NULL in key column {nulls[0]['column_name']}")
-        repeated = duplicate_keys(df, cols).limit(1).collect()
-        if repeated:
-            raise KeyCheckError(f"{name}: key {cols} repeats, e.g. {repeated[0].asDict()}")
+    """Raise ``KeyCheckError`` when a declared key of ``name`` repeats or is NULL.
+
+    All key sets of the table are checked in one aggregation job: NULL counts
+    per key column and, per key set, the number of rows against the number of
+    distinct keys.
+    """
+    key_sets = TABLE_KEYS.get(name, [])
+    if not key_sets:
+        return
+    columns = sorted({c for cols in key_sets for c in cols})
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in columns]
+    aggs += [F.count_distinct(*[F.col(c) for c in cols]).alias(f"_distinct_{i}") for i, cols in enumerate(key_sets)]
+    row = df.agg(*aggs).first()
+    for c in columns:
+        if row[f"_null_{c}"]:
+            raise KeyCheckError(f"{name}: {row[f'_null_{c}']} NULL values in key column {c}")
+    for i, cols in enumerate(key_sets):
+        if row[f"_distinct_{i}"] != row["_rows"]:
+            raise KeyCheckError(f"{name}: key {cols} repeats ({row['_rows'] - row[f'_distinct_{i}']} extra rows)")
 
 
 class WarehouseWriter:
