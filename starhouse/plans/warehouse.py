@@ -182,3 +182,48 @@ def build_fact_tip(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-in counts per business and hour, written with the business dimension."""
     return _one_table(spark, data_dir, "fact_checkin")
+
+
+# (child table, key column, parent table) references declared by the warehouse.
+WAREHOUSE_REFERENCES = [
+    ("dim_business", "location_key", "dim_location"),
+    ("bridge_business_category", "business_key", "dim_business"),
+    ("bridge_business_category", "category_key", "dim_category"),
+    ("fact_checkin", "business_key", "dim_business"),
+    ("fact_checkin", "time_key", "dim_time"),
+    ("fact_review", "user_key", "dim_user"),
+    ("fact_review", "business_key", "dim_business"),
+    ("fact_review", "time_key", "dim_time"),
+    ("fact_tip", "user_key", "dim_user"),
+    ("fact_tip", "business_key", "dim_business"),
+    ("fact_tip", "time_key", "dim_time"),
+]
+
+
+def dangling_keys(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Per declared reference: non-NULL keys without a parent row, with occurrences."""
+    from starhouse.operators.quality import missing_references
+
+    parts = []
+    for child, col, parent in WAREHOUSE_REFERENCES:
+        c = spark.read.parquet(paths[child])
+        p = spark.read.parquet(paths[parent])
+        missing = missing_references(c, col, p, col)
+        parts.append(missing.select(
+            F.lit(child).alias("child_table"), F.lit(col).alias("column_name"),
+            F.col("missing_id").cast("bigint").alias("missing_key"), "occurrences",
+        ))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def warehouse_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and report keys that point at no dimension row.
+
+    Check-in hours outside the calendar show up here under ``fact_checkin.time_key``.
+    """
+    folder = run_folder(spark, "warehouse_foreign_keys")
+    w = build_warehouse(spark, read_all_feeds(spark, data_dir), folder)
+    return dangling_keys(spark, w.paths)

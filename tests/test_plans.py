@@ -36,3 +36,12 @@ def test_build_twice_gives_identical_tables(spark, sf001):
     b = warehouse.build_fact_review(spark, sf001)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert os.path.basename(sf001) == "sf0.01"
+
+
+def test_only_checkin_hours_outside_the_calendar_dangle(spark, sf001):
+    from starhouse.plans.calendar import CALENDAR_END
+
+    rows = warehouse.warehouse_foreign_keys(spark, sf001).collect()
+    assert all((r.child_table, r.column_name) == ("fact_checkin", "time_key") for r in rows)
+    last = int(CALENDAR_END[:4] + CALENDAR_END[5:7] + CALENDAR_END[8:10] + CALENDAR_END[11:13])
+    assert all(r.missing_key > last or r.missing_key < 2005030100 for r in rows)
