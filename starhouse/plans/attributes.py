@@ -53,9 +53,9 @@ def attribute_flags(businesses: DataFrame) -> DataFrame:
 
 def business_open_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening minutes of each current business per weekday."""
-    return open_minutes(read_current_businesses(spark, data_dir))
+    return open_minutes(read_current_businesses(spark, data_dir, ["hours"]))
 
 
 def business_attribute_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current business's attributes, one cleaned value per row."""
-    return attribute_flags(read_current_businesses(spark, data_dir))
+    return attribute_flags(read_current_businesses(spark, data_dir, ["attributes"]))

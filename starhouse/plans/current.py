@@ -10,68 +10,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.operators.latest import latest_per_key
-from starhouse.sources.feeds import read_feed
-
-# DuckDB reference text for the same picks: highest batch_id, ties broken by the
-# remaining columns in descending order with NULL lowest, as the Spark pick does.
-CURRENT_BUSINESS_SQL = """
-SELECT * FROM business_feed
-QUALIFY row_number() OVER (
-  PARTITION BY business_id
-  ORDER BY batch_id DESC, name DESC NULLS LAST, address DESC NULLS LAST, city DESC NULLS LAST,
-           state DESC NULLS LAST, postal_code DESC NULLS LAST, latitude DESC NULLS LAST,
-           longitude DESC NULLS LAST, stars DESC NULLS LAST, review_count DESC NULLS LAST,
-           is_open DESC NULLS LAST, attributes DESC NULLS LAST, categories DESC NULLS LAST,
-           hours DESC NULLS LAST) = 1
-"""
+from starhouse.sources.feeds import FEED_SCHEMAS, read_feed
+
+def feed_columns(table: str) -> list[str]:
+    return [c.strip().split(" ")[0] for c in FEED_SCHEMAS[table].split(",")]
 
-CURRENT_REVIEW_SQL = """
-SELECT * FROM review_feed
-QUALIFY row_number() OVER (
-  PARTITION BY review_id
-  ORDER BY batch_id DESC, user_id DESC NULLS LAST, business_id DESC NULLS LAST,
-           stars DESC NULLS LAST, useful DESC NULLS LAST, funny DESC NULLS LAST,
-           cool DESC NULLS LAST, text DESC NULLS LAST, date DESC NULLS LAST) = 1
-"""
 
-CURRENT_USER_SQL = """
-SELECT * FROM user_feed
-QUALIFY row_number() OVER (
-  PARTITION BY user_id
-  ORDER BY batch_id DESC, name DESC NULLS LAST, review_count DESC NULLS LAST,
-           member_since DESC NULLS LAST, useful DESC NULLS LAST, funny DESC NULLS LAST,
-           cool DESC NULLS LAST, elite DESC NULLS LAST, friends DESC NULLS LAST,
-           fans DESC NULLS LAST, average_stars DESC NULLS LAST, compliment_hot DESC NULLS LAST,
-           compliment_more DESC NULLS LAST, compliment_profile DESC NULLS LAST,
-           compliment_cute DESC NULLS LAST, compliment_list DESC NULLS LAST,
-           compliment_note DESC NULLS LAST, compliment_plain DESC NULLS LAST,
-           compliment_cool DESC NULLS LAST, compliment_funny DESC NULLS LAST,
-           compliment_writer DESC NULLS LAST, compliment_photos DESC NULLS LAST) = 1
+def current_sql(table: str, key: str, columns: list[str] | None = None) -> str:
+    """DuckDB reference text for the same pick: highest batch_id, ties broken by the
+    kept columns in feed order, descending with NULL lowest, as the Spark pick does."""
+    kept = [c for c in feed_columns(table) if c not in (key, "batch_id") and (columns is None or c in columns)]
+    order = ", ".join(["batch_id DESC"] + [f"{c} DESC NULLS LAST" for c in kept])
+    cols = ", ".join([key] + kept + ["batch_id"])
+    return f"""
+SELECT {cols} FROM {table}
+QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1
 """
 
 
-def current_businesses(business_feed: DataFrame) -> DataFrame:
-    return latest_per_key(business_feed, ["business_id"])
+CURRENT_BUSINESS_SQL = current_sql("business_feed", "business_id")
+CURRENT_REVIEW_SQL = current_sql("review_feed", "review_id")
+CURRENT_USER_SQL = current_sql("user_feed", "user_id")
+
+
+# Columns the warehouse dimensions use: the nested JSON objects of businesses and
+# the long friend and elite lists of users are never read for them.
+BUSINESS_DIM_COLUMNS = [
+    "name", "address", "city", "state", "postal_code", "latitude", "longitude", "stars",
+    "review_count", "is_open", "categories",
+]
+USER_DIM_COLUMNS = [
+    "name", "review_count", "member_since", "useful", "funny", "cool", "fans", "average_stars",
+    "compliment_hot", "compliment_more", "compliment_profile", "compliment_cute", "compliment_list",
+    "compliment_note", "compliment_plain", "compliment_cool", "compliment_funny", "compliment_writer",
+    "compliment_photos",
+]
+DIM_BUSINESS_SOURCE_SQL = current_sql("business_feed", "business_id", BUSINESS_DIM_COLUMNS)
+DIM_USER_SOURCE_SQL = current_sql("user_feed", "user_id", USER_DIM_COLUMNS)
+
+
+def _latest(df: DataFrame, key: str, columns: list[str] | None) -> DataFrame:
+    """Project to the key, ``columns`` and batch_id first, so the scan reads only those."""
+    if columns is not None:
+        df = df.select(*[c for c in df.columns if c in (key, "batch_id") or c in columns])
+    return latest_per_key(df, [key])
+
+
+def current_businesses(business_feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current business rows; with ``columns`` only those (plus id and batch_id) are read."""
+    return _latest(business_feed, "business_id", columns)
 
 
-def current_reviews(review_feed: DataFrame) -> DataFrame:
-    return latest_per_key(review_feed, ["review_id"])
+def current_reviews(review_feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current review rows; with ``columns`` only those (plus id and batch_id) are read."""
+    return _latest(review_feed, "review_id", columns)
 
 
-def current_users(user_feed: DataFrame) -> DataFrame:
-    return latest_per_key(user_feed, ["user_id"])
+def current_users(user_feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current user rows; with ``columns`` only those (plus id and batch_id) are read."""
+    return _latest(user_feed, "user_id", columns)
 
 
-def read_current_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_businesses(read_feed(spark, data_dir, "business_feed"))
+def read_current_businesses(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return current_businesses(read_feed(spark, data_dir, "business_feed"), columns)
 
 
-def read_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_reviews(read_feed(spark, data_dir, "review_feed"))
+def read_current_reviews(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return current_reviews(read_feed(spark, data_dir, "review_feed"), columns)
 
 
-def read_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_users(read_feed(spark, data_dir, "user_feed"))
+def read_current_users(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return current_users(read_feed(spark, data_dir, "user_feed"), columns)
 
 
 def review_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,10 @@ from starhouse.functions.columns import parse_time, round_half_away
 from starhouse.operators.keys import dense_keys
 from starhouse.operators.lookup import lookup
 from starhouse.plans.current import (
-    CURRENT_BUSINESS_SQL,
-    CURRENT_USER_SQL,
+    BUSINESS_DIM_COLUMNS,
+    DIM_BUSINESS_SOURCE_SQL,
+    DIM_USER_SOURCE_SQL,
+    USER_DIM_COLUMNS,
     read_current_businesses,
     read_current_users,
 )
@@ -135,12 +137,12 @@ def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location dimension of the current businesses, written as a table."""
-    return _written(spark, "dim_location", dim_location(read_current_businesses(spark, data_dir)))
+    return _written(spark, "dim_location", dim_location(read_current_businesses(spark, data_dir, BUSINESS_DIM_COLUMNS)))
 
 
 def build_dim_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business dimension of the current businesses, written as a table."""
-    current = read_current_businesses(spark, data_dir)
+    current = read_current_businesses(spark, data_dir, BUSINESS_DIM_COLUMNS)
     folder = run_folder(spark, "dim_business")
     locations = write_table(dim_location(current), table_path(folder, "dim_location"))
     return write_table(dim_business(current, locations), table_path(folder, "dim_business"))
@@ -148,18 +150,18 @@ def build_dim_business(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_category_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category names of each current business, one row per listed name."""
-    return category_tokens(read_current_businesses(spark, data_dir))
+    return category_tokens(read_current_businesses(spark, data_dir, BUSINESS_DIM_COLUMNS))
 
 
 def build_dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category dimension over the current businesses' lists, written as a table."""
-    tokens = category_tokens(read_current_businesses(spark, data_dir))
+    tokens = category_tokens(read_current_businesses(spark, data_dir, BUSINESS_DIM_COLUMNS))
     return _written(spark, "dim_category", dim_category(tokens))
 
 
 def build_bridge_business_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business-category bridge by surrogate keys, written with its dimensions."""
-    current = read_current_businesses(spark, data_dir)
+    current = read_current_businesses(spark, data_dir, BUSINESS_DIM_COLUMNS)
     folder = run_folder(spark, "bridge_business_category")
     locations = write_table(dim_location(current), table_path(folder, "dim_location"))
     businesses = write_table(dim_business(current, locations), table_path(folder, "dim_business"))
@@ -171,7 +173,7 @@ def build_bridge_business_category(spark: SparkSession, data_dir: str) -> DataFr
 
 def build_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """User dimension of the current users, written as a table."""
-    return _written(spark, "dim_user", dim_user(read_current_users(spark, data_dir)))
+    return _written(spark, "dim_user", dim_user(read_current_users(spark, data_dir, USER_DIM_COLUMNS)))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -181,7 +183,7 @@ def _round_sql(col: str, scale: int, ptype: str) -> str:
 
 
 DIM_LOCATION_SQL = f"""
-WITH cur AS ({CURRENT_BUSINESS_SQL}),
+WITH cur AS ({DIM_BUSINESS_SOURCE_SQL}),
 loc AS (
   SELECT DISTINCT address, city, state, postal_code,
          {_round_sql('latitude', 6, 'DECIMAL(10,6)')} AS latitude,
@@ -194,7 +196,7 @@ FROM loc
 """
 
 DIM_BUSINESS_SQL = f"""
-WITH cur AS ({CURRENT_BUSINESS_SQL}),
+WITH cur AS ({DIM_BUSINESS_SOURCE_SQL}),
 loc AS ({DIM_LOCATION_SQL}),
 b AS (
   SELECT cur.business_id, cur.name,
@@ -210,14 +212,21 @@ b AS (
 SELECT CAST(row_number() OVER (ORDER BY business_id) AS BIGINT) AS business_key, * FROM b
 """
 
-CATEGORY_TOKENS_SQL = f"""
-WITH cur AS ({CURRENT_BUSINESS_SQL}),
+def category_tokens_sql(columns: list[str] | None = None) -> str:
+    """Reference text for category tokens over current businesses picked on ``columns``."""
+    from starhouse.plans.current import current_sql
+
+    return f"""
+WITH cur AS ({current_sql("business_feed", "business_id", columns)}),
 p AS (SELECT business_id, unnest(string_split(categories, ',')) AS piece FROM cur
       WHERE categories IS NOT NULL)
 SELECT business_id, lower(trim(piece, ' ')) AS category_name FROM p
 WHERE lower(trim(piece, ' ')) <> ''
 """
 
+
+CATEGORY_TOKENS_SQL = category_tokens_sql(BUSINESS_DIM_COLUMNS)
+
 DIM_CATEGORY_SQL = f"""
 WITH t AS ({CATEGORY_TOKENS_SQL}), d AS (SELECT DISTINCT category_name FROM t)
 SELECT CAST(row_number() OVER (ORDER BY category_name) AS BIGINT) AS category_key, category_name FROM d
@@ -242,6 +251,6 @@ SELECT user_id, name,
 """
 
 DIM_USER_SQL = f"""
-WITH cur AS ({CURRENT_USER_SQL}), p AS ({PREPARED_USER_SQL} FROM cur)
+WITH cur AS ({DIM_USER_SOURCE_SQL}), p AS ({PREPARED_USER_SQL} FROM cur)
 SELECT CAST(row_number() OVER (ORDER BY user_id) AS BIGINT) AS user_key, * FROM p
 """

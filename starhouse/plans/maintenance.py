@@ -17,7 +17,7 @@ from starhouse.operators.keys import dense_keys, max_key
 from starhouse.operators.latest import latest_per_key
 from starhouse.operators.lookup import lookup
 from starhouse.plans import dimensions as dims
-from starhouse.plans.current import current_businesses, current_users
+from starhouse.plans.current import BUSINESS_DIM_COLUMNS, USER_DIM_COLUMNS, current_businesses, current_users
 from starhouse.sources.feeds import read_feed
 from starhouse.storage import run_folder, table_path, write_table
 
@@ -203,14 +203,14 @@ def _split(df: DataFrame, batch: int):
 
 
 def stored_business_tables(spark: SparkSession, older: DataFrame, folder: str):
-    cur = current_businesses(older)
+    cur = current_businesses(older, BUSINESS_DIM_COLUMNS)
     loc = write_table(dims.dim_location(cur), table_path(folder, "dim_location"))
     biz = write_table(dims.dim_business(cur, loc), table_path(folder, "dim_business"))
     return loc, biz
 
 
 def stored_users(spark: SparkSession, older: DataFrame, folder: str) -> DataFrame:
-    return write_table(dims.dim_user(current_users(older)), table_path(folder, "dim_user"))
+    return write_table(dims.dim_user(current_users(older, USER_DIM_COLUMNS)), table_path(folder, "dim_user"))
 
 
 LATEST_DELIVERY = 8
@@ -234,7 +234,7 @@ def best_row_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_address_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location keys of current businesses matched on the four address columns."""
-    cur = current_businesses(read_feed(spark, data_dir, "business_feed"))
+    cur = current_businesses(read_feed(spark, data_dir, "business_feed"), BUSINESS_DIM_COLUMNS)
     folder = run_folder(spark, "business_location_lookup")
     loc = write_table(dims.dim_location(cur), table_path(folder, "dim_location"))
     return address_lookup(cur, loc)
@@ -244,7 +244,8 @@ def incremental_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations of the latest business delivery that the stored dimension lacks."""
     older, latest = _business_split(spark, data_dir)
     folder = run_folder(spark, "dim_location_incremental")
-    stored = write_table(dims.dim_location(current_businesses(older)), table_path(folder, "dim_location"))
+    stored = write_table(dims.dim_location(current_businesses(older, BUSINESS_DIM_COLUMNS)),
+                         table_path(folder, "dim_location"))
     return new_locations(stored, latest)
 
 
@@ -299,7 +300,7 @@ def business_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _reference_sql() -> dict[str, str]:
-    from starhouse.plans.current import CURRENT_BUSINESS_SQL
+    from starhouse.plans.current import DIM_BUSINESS_SOURCE_SQL
     from starhouse.plans.dimensions import (
         DIM_BUSINESS_SQL, DIM_LOCATION_SQL, DIM_USER_SQL, PREPARED_USER_SQL, _round_sql,
     )
@@ -326,7 +327,7 @@ QUALIFY row_number() OVER (PARTITION BY {keys}
     )
     loc_cols = "address, city, state, postal_code"
     sql["business_location_lookup"] = f"""
-WITH loc AS ({DIM_LOCATION_SQL}), cur AS ({CURRENT_BUSINESS_SQL})
+WITH loc AS ({DIM_LOCATION_SQL}), cur AS ({DIM_BUSINESS_SOURCE_SQL})
 SELECT cur.business_id, loc.location_key FROM cur LEFT JOIN loc
   ON cur.address = loc.address AND cur.city = loc.city AND cur.state = loc.state
  AND cur.postal_code = loc.postal_code

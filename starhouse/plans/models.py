@@ -92,8 +92,8 @@ def closure_model(features: DataFrame, train_share: int = 80) -> tuple[DataFrame
 
 def business_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open probability of every current business from ratings, reviews and check-ins."""
-    businesses = current_businesses(read_feed(spark, data_dir, "business_feed"))
-    reviews = current_reviews(read_feed(spark, data_dir, "review_feed"))
+    businesses = current_businesses(read_feed(spark, data_dir, "business_feed"), ["stars", "review_count", "is_open"])
+    reviews = current_reviews(read_feed(spark, data_dir, "review_feed"), ["business_id", "stars", "date"])
     checkins = read_feed(spark, data_dir, "checkin_feed")
     folder = run_folder(spark, "business_closure_model")
     features = write_table(closure_features(businesses, reviews, checkins), table_path(folder, "features"))

@@ -28,6 +28,14 @@ from starhouse.plans.facts import checkin_events
 from starhouse.sources.feeds import read_feed
 
 
+# Columns each report reads from the current versions; the scans read only these.
+SUMMARY_REVIEW_COLUMNS = ["business_id", "stars", "date"]
+RATED_COLUMNS = ["business_id", "stars"]
+USER_REVIEW_COLUMNS = ["user_id", "stars", "date"]
+PLACE_COLUMNS = ["state", "city"]
+CITY_COLUMNS = ["state", "city", "is_open", "categories"]
+
+
 def _feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_feed(spark, data_dir, n) for n in names]
 
@@ -60,7 +68,7 @@ def business_review_summary(reviews: DataFrame) -> DataFrame:
 def review_summary_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reviews per business: count, mean stars, first and last review time."""
     (reviews,) = _feeds(spark, data_dir, "review_feed")
-    return business_review_summary(current_reviews(reviews))
+    return business_review_summary(current_reviews(reviews, SUMMARY_REVIEW_COLUMNS))
 
 
 def review_star_consistency(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -78,7 +86,7 @@ def review_star_consistency(businesses: DataFrame, reviews: DataFrame) -> DataFr
 def inconsistent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses whose stated rating is a star or more away from their reviews' mean."""
     b, r = _feeds(spark, data_dir, "business_feed", "review_feed")
-    return review_star_consistency(current_businesses(b), current_reviews(r))
+    return review_star_consistency(current_businesses(b, ["stars"]), current_reviews(r, RATED_COLUMNS))
 
 
 def top_businesses_per_city(businesses: DataFrame, reviews: DataFrame, n: int = 3) -> DataFrame:
@@ -95,7 +103,7 @@ def top_businesses_per_city(businesses: DataFrame, reviews: DataFrame, n: int =
 def most_reviewed_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most-reviewed current businesses of every city."""
     b, r = _feeds(spark, data_dir, "business_feed", "review_feed")
-    return top_businesses_per_city(current_businesses(b), current_reviews(r))
+    return top_businesses_per_city(current_businesses(b, PLACE_COLUMNS), current_reviews(r, ["business_id"]))
 
 
 def rating_drift(reviews: DataFrame) -> DataFrame:
@@ -117,7 +125,7 @@ def rating_drift(reviews: DataFrame) -> DataFrame:
 def rating_drift_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year change of each business's mean review stars."""
     (r,) = _feeds(spark, data_dir, "review_feed")
-    return rating_drift(current_reviews(r))
+    return rating_drift(current_reviews(r, SUMMARY_REVIEW_COLUMNS))
 
 
 # ---------------------------------------------------------------- categories and places
@@ -143,7 +151,7 @@ def category_rating_rollup(businesses: DataFrame, reviews: DataFrame) -> DataFra
 def category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: businesses, their current reviews and mean review stars."""
     b, r = _feeds(spark, data_dir, "business_feed", "review_feed")
-    return category_rating_rollup(current_businesses(b), current_reviews(r))
+    return category_rating_rollup(current_businesses(b, ["categories"]), current_reviews(r, RATED_COLUMNS))
 
 
 def top_categories(businesses: DataFrame, reviews: DataFrame, n: int = 20) -> DataFrame:
@@ -163,7 +171,7 @@ def top_categories(businesses: DataFrame, reviews: DataFrame, n: int = 20) -> Da
 def most_reviewed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty categories with the most current reviews."""
     b, r = _feeds(spark, data_dir, "business_feed", "review_feed")
-    return top_categories(current_businesses(b), current_reviews(r))
+    return top_categories(current_businesses(b, ["categories"]), current_reviews(r, ["business_id"]))
 
 
 def city_category_counts(businesses: DataFrame) -> DataFrame:
@@ -179,7 +187,7 @@ def city_category_counts(businesses: DataFrame) -> DataFrame:
 def category_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and total current businesses per state, city and category."""
     (b,) = _feeds(spark, data_dir, "business_feed")
-    return city_category_counts(current_businesses(b))
+    return city_category_counts(current_businesses(b, CITY_COLUMNS))
 
 
 def monthly_review_trend(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -198,7 +206,7 @@ def monthly_review_trend(businesses: DataFrame, reviews: DataFrame) -> DataFrame
 def review_trend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and mean stars per state and calendar month."""
     b, r = _feeds(spark, data_dir, "business_feed", "review_feed")
-    return monthly_review_trend(current_businesses(b), current_reviews(r))
+    return monthly_review_trend(current_businesses(b, ["state"]), current_reviews(r, SUMMARY_REVIEW_COLUMNS))
 
 
 def review_length_quantiles(businesses: DataFrame, reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -222,7 +230,7 @@ def review_length_quantiles(businesses: DataFrame, reviews: DataFrame, accuracy:
 def review_length_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate review length quantiles per state of the reviewed business."""
     b, r = _feeds(spark, data_dir, "business_feed", "review_feed")
-    return review_length_quantiles(current_businesses(b), current_reviews(r))
+    return review_length_quantiles(current_businesses(b, ["state"]), current_reviews(r, ["business_id", "text"]))
 
 
 def distinct_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -235,7 +243,7 @@ def distinct_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct reviewers of every business."""
     (r,) = _feeds(spark, data_dir, "review_feed")
-    return distinct_reviewers(current_reviews(r))
+    return distinct_reviewers(current_reviews(r, ["business_id", "user_id"]))
 
 
 # ---------------------------------------------------------------- duplicates
@@ -263,7 +271,7 @@ def duplicate_texts(reviews: DataFrame) -> DataFrame:
 def duplicate_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reviews whose text another review id repeats, grouped."""
     (r,) = _feeds(spark, data_dir, "review_feed")
-    return duplicate_texts(current_reviews(r))
+    return duplicate_texts(current_reviews(r, ["text"]))
 
 
 # ---------------------------------------------------------------- check-ins
@@ -377,7 +385,7 @@ def rolling_counts(reviews: DataFrame, days: int = 30) -> DataFrame:
 def rolling_30d_business_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current dated review: its business's reviews in the 30 days up to it."""
     (r,) = _feeds(spark, data_dir, "review_feed")
-    return rolling_counts(current_reviews(r))
+    return rolling_counts(current_reviews(r, ["business_id", "date"]))
 
 
 # ---------------------------------------------------------------- users
@@ -405,7 +413,7 @@ def user_activity(reviews: DataFrame, tips: DataFrame) -> DataFrame:
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: current reviews, tips, mean review stars, first and last activity."""
     r, t = _feeds(spark, data_dir, "review_feed", "tip_feed")
-    return user_activity(current_reviews(r), t)
+    return user_activity(current_reviews(r, USER_REVIEW_COLUMNS), t)
 
 
 def elite_years(users: DataFrame) -> DataFrame:
@@ -430,7 +438,7 @@ def elite_years(users: DataFrame) -> DataFrame:
 def elite_user_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current user's elite years, one row per year."""
     (u,) = _feeds(spark, data_dir, "user_feed")
-    return elite_years(current_users(u))
+    return elite_years(current_users(u, ["elite"]))
 
 
 def cohort_activity(users: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:
@@ -453,7 +461,7 @@ def cohort_activity(users: DataFrame, reviews: DataFrame, tips: DataFrame) -> Da
 def user_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users per join-year cohort and activity year."""
     u, r, t = _feeds(spark, data_dir, "user_feed", "review_feed", "tip_feed")
-    return cohort_activity(current_users(u), current_reviews(r), t)
+    return cohort_activity(current_users(u, ["member_since"]), current_reviews(r, ["user_id", "date"]), t)
 
 
 # ---------------------------------------------------------------- delivery timing
@@ -495,35 +503,45 @@ def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reference_sql() -> dict[str, str]:
     from starhouse.plans.calendar import VALID_TIME_SQL
-    from starhouse.plans.current import CURRENT_BUSINESS_SQL, CURRENT_REVIEW_SQL, CURRENT_USER_SQL
-    from starhouse.plans.dimensions import CATEGORY_TOKENS_SQL
+    from starhouse.plans.current import current_sql
+    from starhouse.plans.dimensions import category_tokens_sql
     from starhouse.plans.facts import CHECKIN_EVENTS_SQL
 
     t = VALID_TIME_SQL.format
-    cur = f"cur_b AS ({CURRENT_BUSINESS_SQL}), cur_r AS ({CURRENT_REVIEW_SQL})"
+
+    def cur_b(cols):
+        return current_sql("business_feed", "business_id", cols)
+
+    def cur_r(cols):
+        return current_sql("review_feed", "review_id", cols)
+
+    def both(bcols, rcols):
+        return f"cur_b AS ({cur_b(bcols)}), cur_r AS ({cur_r(rcols)})"
+
+    tokens = category_tokens_sql(["categories"])
     sql = {}
     sql["business_review_summary"] = f"""
-WITH cur_r AS ({CURRENT_REVIEW_SQL})
+WITH cur_r AS ({cur_r(SUMMARY_REVIEW_COLUMNS)})
 SELECT business_id, count(*) AS reviews, avg(stars) AS avg_stars,
        min({t(c='date')}) AS first_review, max({t(c='date')}) AS last_review
 FROM cur_r GROUP BY business_id
 """
     sql["category_rating_rollup"] = f"""
-WITH {cur}, tok AS (SELECT DISTINCT * FROM ({CATEGORY_TOKENS_SQL}))
+WITH {both(["categories"], RATED_COLUMNS)}, tok AS (SELECT DISTINCT * FROM ({tokens}))
 SELECT tok.category_name, count(DISTINCT tok.business_id) AS businesses, count(r.review_id) AS reviews,
        avg(r.stars) AS avg_stars
 FROM tok LEFT JOIN cur_r r ON r.business_id = tok.business_id
 GROUP BY tok.category_name
 """
     sql["city_category_counts"] = f"""
-WITH {cur}, tok AS (SELECT DISTINCT * FROM ({CATEGORY_TOKENS_SQL}))
+WITH cur_b AS ({cur_b(CITY_COLUMNS)}), tok AS (SELECT DISTINCT * FROM ({category_tokens_sql(CITY_COLUMNS)}))
 SELECT b.state, b.city, tok.category_name, count(DISTINCT b.business_id) AS businesses,
        count(DISTINCT CASE WHEN b.is_open = 1 THEN b.business_id END) AS open_businesses
 FROM tok JOIN cur_b b ON b.business_id = tok.business_id
 GROUP BY b.state, b.city, tok.category_name
 """
     sql["monthly_review_trend"] = f"""
-WITH {cur}
+WITH {both(["state"], SUMMARY_REVIEW_COLUMNS)}
 SELECT b.state, CAST(date_trunc('month', {t(c='r.date')}) AS DATE) AS month, count(*) AS reviews,
        avg(r.stars) AS avg_stars
 FROM cur_r r LEFT JOIN cur_b b ON r.business_id = b.business_id
@@ -531,7 +549,7 @@ WHERE {t(c='r.date')} IS NOT NULL
 GROUP BY ALL
 """
     sql["review_star_consistency"] = f"""
-WITH {cur},
+WITH {both(["stars"], RATED_COLUMNS)},
 s AS (SELECT business_id, avg(stars) AS review_avg, count(*) AS reviews FROM cur_r
       WHERE stars IS NOT NULL GROUP BY business_id)
 SELECT b.business_id, b.stars AS stated_stars, s.review_avg, s.reviews
@@ -539,7 +557,7 @@ FROM cur_b b JOIN s ON b.business_id = s.business_id
 WHERE b.stars IS NOT NULL AND abs(b.stars - s.review_avg) >= 1
 """
     sql["duplicate_review_text"] = f"""
-WITH cur_r AS ({CURRENT_REVIEW_SQL}),
+WITH cur_r AS ({cur_r(["text"])}),
 x AS (SELECT review_id, regexp_replace(text, '^\\s+|\\s+$', '', 'g') AS body FROM cur_r),
 g AS (SELECT body, min(review_id) AS group_id, count(DISTINCT review_id) AS group_size FROM x
       WHERE body IS NOT NULL AND body <> '' GROUP BY body HAVING count(DISTINCT review_id) >= 2)
@@ -558,7 +576,7 @@ SELECT business_id, CAST(arg_max(hour, n * 100 - hour) AS INTEGER) AS peak_hour,
 FROM h GROUP BY business_id
 """
     sql["top_businesses_per_city"] = f"""
-WITH {cur},
+WITH {both(PLACE_COLUMNS, ["business_id"])},
 n AS (SELECT business_id, count(*) AS reviews FROM cur_r GROUP BY business_id),
 j AS (SELECT b.state, b.city, b.business_id, n.reviews,
              row_number() OVER (PARTITION BY b.state, b.city ORDER BY n.reviews DESC, b.business_id) AS rank
@@ -566,7 +584,7 @@ j AS (SELECT b.state, b.city, b.business_id, n.reviews,
 SELECT state, city, CAST(rank AS INTEGER) AS rank, business_id, reviews FROM j WHERE rank <= 3
 """
     sql["user_activity_summary"] = f"""
-WITH cur_r AS ({CURRENT_REVIEW_SQL}),
+WITH cur_r AS ({cur_r(USER_REVIEW_COLUMNS)}),
 a AS (SELECT user_id, 1 AS is_review, stars, {t(c='date')} AS ts FROM cur_r
       UNION ALL SELECT user_id, 0, NULL, {t(c='date')} FROM tip_feed)
 SELECT user_id, CAST(sum(is_review) AS BIGINT) AS reviews, CAST(sum(1 - is_review) AS BIGINT) AS tips,
@@ -574,7 +592,7 @@ SELECT user_id, CAST(sum(is_review) AS BIGINT) AS reviews, CAST(sum(1 - is_revie
 FROM a WHERE user_id IS NOT NULL GROUP BY user_id
 """
     sql["rolling_30d_business_reviews"] = f"""
-WITH cur_r AS ({CURRENT_REVIEW_SQL}),
+WITH cur_r AS ({cur_r(["business_id", "date"])}),
 d AS (SELECT review_id, business_id, {t(c='date')} AS review_time FROM cur_r WHERE {t(c='date')} IS NOT NULL)
 SELECT review_id, business_id, review_time,
        count(*) OVER (PARTITION BY business_id ORDER BY review_time
@@ -591,7 +609,7 @@ SELECT business_id, count(*) AS checkins, min(checkin_time) AS first_checkin, ma
 FROM g GROUP BY business_id
 """
     sql["rating_drift_by_business"] = f"""
-WITH cur_r AS ({CURRENT_REVIEW_SQL}),
+WITH cur_r AS ({cur_r(SUMMARY_REVIEW_COLUMNS)}),
 y AS (SELECT business_id, CAST(year({t(c='date')}) AS INTEGER) AS year, count(*) AS reviews,
              avg(stars) AS avg_stars
       FROM cur_r WHERE stars IS NOT NULL AND {t(c='date')} IS NOT NULL GROUP BY ALL)
@@ -601,7 +619,7 @@ SELECT business_id, year, reviews, avg_stars,
 FROM y
 """
     sql["user_cohort_activity"] = f"""
-WITH cur_u AS ({CURRENT_USER_SQL}), cur_r AS ({CURRENT_REVIEW_SQL}),
+WITH cur_u AS ({current_sql("user_feed", "user_id", ["member_since"])}), cur_r AS ({cur_r(["user_id", "date"])}),
 c AS (SELECT user_id, year({t(c='member_since')}) AS cohort_year FROM cur_u
       WHERE {t(c='member_since')} IS NOT NULL),
 s AS (SELECT cohort_year, count(*) AS cohort_size FROM c GROUP BY ALL),

@@ -29,7 +29,7 @@ def friend_edges(users: DataFrame) -> DataFrame:
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return friend_edges(read_current_users(spark, data_dir))
+    return friend_edges(read_current_users(spark, data_dir, ["friends"]))
 
 
 def friendship_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +59,10 @@ def friend_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _reference_sql():
-    from starhouse.plans.current import CURRENT_USER_SQL
+    from starhouse.plans.current import current_sql
 
     edges = f"""
-WITH cur AS ({CURRENT_USER_SQL}),
+WITH cur AS ({current_sql("user_feed", "user_id", ["friends"])}),
 t AS (SELECT user_id, regexp_replace(unnest(string_split(friends, ',')), '^\\s+|\\s+$', '', 'g') AS friend
       FROM cur WHERE friends IS NOT NULL AND friends NOT IN ('None', ''))
 SELECT DISTINCT least(user_id, friend) AS user_a, greatest(user_id, friend) AS user_b FROM t

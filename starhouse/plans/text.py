@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different current reviews whose word 3-shingles overlap by 70% or more."""
-    pairs = near_duplicate_pairs(read_current_reviews(spark, data_dir), "review_id", "text")
+    pairs = near_duplicate_pairs(read_current_reviews(spark, data_dir, ["text"]), "review_id", "text")
     return pairs.select(F.col("a").alias("review_a"), F.col("b").alias("review_b"), "similarity")
 
 
@@ -72,7 +72,7 @@ def predict_stars(reviews: DataFrame, holdout_batch: int) -> tuple[DataFrame, Da
 
 def review_star_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stars predicted from review text for the latest delivery, trained on earlier ones."""
-    reviews = read_current_reviews(spark, data_dir)
+    reviews = read_current_reviews(spark, data_dir, ["stars", "text"])
     latest = reviews.agg(F.max("batch_id")).first()[0]
     predicted, metrics = predict_stars(reviews, latest)
     folder = run_folder(spark, "review_star_classifier")
@@ -118,7 +118,7 @@ def review_topics(reviews: DataFrame, k: int = TOPICS, seed: int = 7) -> tuple[D
 
 def review_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic (0-7) of each current review from an LDA model of review words."""
-    assigned, topics = review_topics(read_current_reviews(spark, data_dir))
+    assigned, topics = review_topics(read_current_reviews(spark, data_dir, ["text"]))
     folder = run_folder(spark, "review_topic_clusters")
     write_table(topics, table_path(folder, "topic_words"))
     return write_table(assigned, table_path(folder, "review_topics"))

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from starhouse.plans import calendar as cal
 from starhouse.plans import dimensions as dims
 from starhouse.plans import facts
-from starhouse.plans.current import current_businesses, current_reviews, current_users
+from starhouse.plans.current import (
+    BUSINESS_DIM_COLUMNS,
+    USER_DIM_COLUMNS,
+    current_businesses,
+    current_reviews,
+    current_users,
+)
 from starhouse.sources.feeds import read_feed
 from starhouse.storage import run_folder, table_path, write_table
 
@@ -114,7 +120,7 @@ def build_warehouse(
     w = WarehouseWriter(spark, folder)
     out: dict[str, DataFrame] = {}
     if need_business:
-        current = current_businesses(feeds["business_feed"])
+        current = current_businesses(feeds["business_feed"], BUSINESS_DIM_COLUMNS)
         out["dim_location"] = w.write("dim_location", dims.dim_location(current))
         if wanted - {"dim_location"}:
             out["dim_business"] = w.write(
@@ -131,7 +137,7 @@ def build_warehouse(
     if wanted & {"dim_time", "fact_checkin"}:
         out["dim_time"] = w.write("dim_time", cal.dim_time(spark, calendar_start, calendar_end))
     if need_user:
-        out["dim_user"] = w.write("dim_user", dims.dim_user(current_users(feeds["user_feed"])))
+        out["dim_user"] = w.write("dim_user", dims.dim_user(current_users(feeds["user_feed"], USER_DIM_COLUMNS)))
     if "fact_review" in wanted:
         reviews = current_reviews(feeds["review_feed"])
         w.write("fact_review", facts.fact_review(reviews, out["dim_user"], out["dim_business"]))
