@@ -368,13 +368,15 @@ def rolling_counts(reviews: DataFrame, days: int = 30) -> DataFrame:
         F.col("review_time").isNotNull()
     )
     secs = epoch_seconds("review_time")
-    dated = dated.select("*", secs.alias("_s")).select("*", F.floor(F.col("_s") / span).alias("_bucket"))
-    own = dated.select("*", F.lit(1).alias("_target"))
-    carried = dated.select(
-        "review_id", "business_id", "review_time", "_s", (F.col("_bucket") + 1).alias("_bucket"),
-        F.lit(0).alias("_target"),
+    dated = dated.select("*", secs.alias("_s")).select("*", F.floor(F.col("_s") / span).alias("_b"))
+    copies = F.array(
+        F.struct(F.col("_b").alias("bucket"), F.lit(1).alias("target")),
+        F.struct((F.col("_b") + 1).alias("bucket"), F.lit(0).alias("target")),
+    )
+    both = dated.select("review_id", "business_id", "review_time", "_s", F.explode(copies).alias("_c")).select(
+        "review_id", "business_id", "review_time", "_s", F.col("_c.bucket").alias("_bucket"),
+        F.col("_c.target").alias("_target"),
     )
-    both = own.unionByName(carried)
     w = Window.partitionBy("business_id", "_bucket").orderBy("_s").rangeBetween(-(span - 1), 0)
     counted = both.select("*", F.count(F.lit(1)).over(w).alias("reviews_30d"))
     return counted.where(F.col("_target") == 1).select(
