@@ -45,3 +45,16 @@ def test_only_checkin_hours_outside_the_calendar_dangle(spark, sf001):
     assert all((r.child_table, r.column_name) == ("fact_checkin", "time_key") for r in rows)
     last = int(CALENDAR_END[:4] + CALENDAR_END[5:7] + CALENDAR_END[8:10] + CALENDAR_END[11:13])
     assert all(r.missing_key > last or r.missing_key < 2005030100 for r in rows)
+
+
+def test_review_calendar_covers_every_review_day(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from starhouse.plans.calendar import review_calendar, review_date_range
+
+    cal = review_calendar(spark, sf001)
+    span = review_date_range(spark, sf001).first()
+    days = cal.select(F.to_date("full_date").alias("d")).distinct()
+    assert days.agg(F.min("d")).first()[0] == span.first_date
+    assert (days.agg(F.max("d")).first()[0] - span.last_date).days == 1
+    assert cal.count() == ((span.last_date - span.first_date).days + 1) * 24 + 1
