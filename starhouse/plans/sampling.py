@@ -23,10 +23,23 @@ SAMPLE_LINES = 100_000
 def first_lines(lines: DataFrame, feed: str, n: int = SAMPLE_LINES) -> DataFrame:
     """The first ``n`` lines of ``feed`` ordered by file name, then line number.
 
-    ``orderBy`` + ``limit`` runs as a top-k: each task keeps its best ``n`` rows and
-    only those are merged, never the whole feed.
+    Two passes keep memory bounded whatever the line sizes: a top-``n`` over the
+    narrow sort key (file name, line number, line id) finds the last key taken,
+    then the lines up to that key are read with a plain range filter.
     """
-    return lines.where(F.col("feed") == feed).orderBy("file_name", "line_no").limit(n)
+    of_feed = lines.where(F.col("feed") == feed)
+    order = ["file_name", "line_no", "line_id"]
+    top_keys = of_feed.select(*order).orderBy(*order).limit(n)
+    last = top_keys.agg(F.max(F.struct(*order)).alias("k")).first()["k"]
+    if last is None:
+        return of_feed.limit(0)
+    f, ln, lid = last["file_name"], last["line_no"], last["line_id"]
+    upto = (
+        (F.col("file_name") < f)
+        | ((F.col("file_name") == f) & (F.col("line_no") < ln))
+        | ((F.col("file_name") == f) & (F.col("line_no") == ln) & (F.col("line_id") <= lid))
+    )
+    return of_feed.where(upto)
 
 
 def active_user_ids(reviews: DataFrame, tips: DataFrame) -> DataFrame:
