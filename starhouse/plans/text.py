@@ -35,7 +35,7 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- star prediction
 
 TRAINING_DELIVERIES = 7
-HASHED_FEATURES = 1 << 18
+HASHED_FEATURES = 1 << 14
 
 
 def star_pipeline() -> Pipeline:
@@ -43,7 +43,7 @@ def star_pipeline() -> Pipeline:
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=HASHED_FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.02,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.1,
                            elasticNetParam=0.0, family="multinomial"),
     ])
 
