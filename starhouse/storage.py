@@ -1,8 +1,10 @@
 """Where jobs put the tables they write.
 
 Written tables and lineage cuts go under the shared folder the cluster names in
-``spark.checkpoint.dir``.  When a session has none (a laptop or a test), one is
-chosen once, under Spark's own warehouse folder, and registered on the session.
+``spark.checkpoint.dir``.  When a local-mode session has none (a laptop or a
+test), one is chosen once, under Spark's own warehouse folder, and registered on
+the session.  A cluster session without the setting is refused: a default
+folder there would be local to each machine.
 Every job run writes into a fresh sub-folder, so runs never overwrite each
 other and a returned DataFrame keeps reading the files it was built from.
 """
@@ -25,6 +27,10 @@ def shared_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach (HDFS, S3, ...)"
+            )
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_starhouse_checkpoints"
     sc.setCheckpointDir(configured)
