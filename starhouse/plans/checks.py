@@ -136,7 +136,7 @@ def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union([row_count(read_feed(spark, data_dir, t), t) for t in AUDITED_TABLES])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 CHECK_UNIQUE_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS key_value, count(*) AS occurrences "

@@ -17,7 +17,7 @@ def feed_columns(table: str) -> list[str]:
 
 
 def current_sql(table: str, key: str, columns: list[str] | None = None) -> str:
-    """DuckDB reference text for the same pick: highest batch_id, ties broken by the
+    """DuckDB SQL for the same pick: highest batch_id, ties broken by the
     kept columns in feed order, descending with NULL lowest, as the Spark pick does."""
     kept = [c for c in feed_columns(table) if c not in (key, "batch_id") and (columns is None or c in columns)]
     order = ", ".join(["batch_id DESC"] + [f"{c} DESC NULLS LAST" for c in kept])

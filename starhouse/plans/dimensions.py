@@ -176,7 +176,7 @@ def build_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, "dim_user", dim_user(read_current_users(spark, data_dir, USER_DIM_COLUMNS)))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 def _round_sql(col: str, scale: int, ptype: str) -> str:
     return f"CAST(round(CAST(CAST({col} AS VARCHAR) AS DECIMAL(38,18)), {scale}) AS {ptype})"
@@ -213,7 +213,7 @@ SELECT CAST(row_number() OVER (ORDER BY business_id) AS BIGINT) AS business_key,
 """
 
 def category_tokens_sql(columns: list[str] | None = None) -> str:
-    """Reference text for category tokens over current businesses picked on ``columns``."""
+    """Expected-result SQL for category tokens over current businesses picked on ``columns``."""
     from starhouse.plans.current import current_sql
 
     return f"""

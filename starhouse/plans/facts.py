@@ -150,9 +150,9 @@ def conform_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_reviews(read_feed(spark, data_dir, "review_feed"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
-def _reference_sql():
+def _expected_sql():
     from starhouse.plans.current import CURRENT_REVIEW_SQL
     from starhouse.plans.dimensions import DIM_BUSINESS_SQL, DIM_USER_SQL
 
@@ -223,4 +223,4 @@ FROM review_feed
     FACT_TIP_SQL,
     FACT_CHECKIN_SQL,
     CONFORM_TO_TABLE_SQL,
-) = _reference_sql()
+) = _expected_sql()

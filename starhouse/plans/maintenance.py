@@ -297,9 +297,9 @@ def business_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(hist, table_path(folder, "dim_business_history"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
-def _reference_sql() -> dict[str, str]:
+def _expected_sql() -> dict[str, str]:
     from starhouse.plans.current import DIM_BUSINESS_SOURCE_SQL
     from starhouse.plans.dimensions import (
         DIM_BUSINESS_SQL, DIM_LOCATION_SQL, DIM_USER_SQL, PREPARED_USER_SQL, _round_sql,
@@ -418,7 +418,7 @@ FROM s
     return sql
 
 
-MAINTENANCE_SQL = _reference_sql()
+MAINTENANCE_SQL = _expected_sql()
 BUSINESS_BEST_ROW_SQL = MAINTENANCE_SQL["business_best_row"]
 BUSINESS_LOCATION_LOOKUP_SQL = MAINTENANCE_SQL["business_location_lookup"]
 DIM_LOCATION_INCREMENTAL_SQL = MAINTENANCE_SQL["dim_location_incremental"]

@@ -501,9 +501,9 @@ def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_rows(r, t)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
-def _reference_sql() -> dict[str, str]:
+def _expected_sql() -> dict[str, str]:
     from starhouse.plans.calendar import VALID_TIME_SQL
     from starhouse.plans.current import current_sql
     from starhouse.plans.dimensions import category_tokens_sql
@@ -644,7 +644,7 @@ GROUP BY ALL
     return sql
 
 
-REPORT_SQL = _reference_sql()
+REPORT_SQL = _expected_sql()
 BUSINESS_REVIEW_SUMMARY_SQL = REPORT_SQL["business_review_summary"]
 CATEGORY_RATING_ROLLUP_SQL = REPORT_SQL["category_rating_rollup"]
 CITY_CATEGORY_COUNTS_SQL = REPORT_SQL["city_category_counts"]

@@ -105,7 +105,7 @@ def referenced_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users_referenced(users, review_and_tip_authors(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 HEAD_SAMPLE_SQL = """
 SELECT line_id, file_name, line_no, line FROM feed_lines WHERE feed = 'review'

@@ -56,9 +56,9 @@ def friend_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank(edges).select(F.col("vertex").alias("user_id"), "rank")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
-def _reference_sql():
+def _expected_sql():
     from starhouse.plans.current import current_sql
 
     edges = f"""
@@ -76,4 +76,4 @@ GROUP BY user_id
     return edges, degree
 
 
-FRIEND_EDGES_SQL, FRIEND_DEGREE_SQL = _reference_sql()
+FRIEND_EDGES_SQL, FRIEND_DEGREE_SQL = _expected_sql()

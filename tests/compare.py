@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query."""
+"""Helpers to compare a Spark result with the same result computed by DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -64,6 +64,6 @@ def assert_same(spark_df, con, sql, columns=None):
     want = rows_of_duck(con, sql)
     if columns is not None:
         assert spark_df.columns == list(columns), spark_df.columns
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, DuckDB has {len(want)}"
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"
