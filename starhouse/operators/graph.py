@@ -1,7 +1,9 @@
 """Iterative graph algorithms on edge DataFrames.
 
 Each round is a join of the edges with the current vertex values and an
-aggregation per vertex, so a round scales with the number of edges.  Rounds
+aggregation per vertex, so a round scales with the number of edges.  The joins
+go through ``operators.lookup``, so a vertex with a huge number of edges, or a
+label shared by a huge component, is joined by broadcast, not in one task.  Rounds
 are grouped and their result is written with ``checkpoint()`` to the shared
 checkpoint folder: the lineage stays short, and a lost executor costs one
 group of rounds, not the whole history.  Convergence is checked with one small
@@ -13,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.operators.lookup import DEFAULT_BROADCAST_ROWS, hot_keys, lookup, small_enough
 from starhouse.storage import shared_root
 
 
@@ -34,15 +37,20 @@ def connected_components(edges: DataFrame, a: str = "user_a", b: str = "user_b",
     """
     shared_root(edges.sparkSession)
     adj = both_directions(edges, a, b).checkpoint()
+    hot_dst = hot_keys(adj, ["dst"]).checkpoint()
     labels = adj.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed(
         "src", "vertex"
     ).checkpoint()
+    few = small_enough(labels)
     for _ in range(max_rounds):
-        nbr = adj.join(labels.withColumnRenamed("vertex", "dst").withColumnRenamed("label", "nl"), "dst")
+        nbr = lookup(adj, labels.withColumnRenamed("vertex", "dst").withColumnRenamed("label", "nl"), "dst",
+                     "inner", dim_is_small=few, hot=hot_dst)
         best = nbr.groupBy("src").agg(F.min("nl").alias("nl")).withColumnRenamed("src", "vertex")
         stepped = labels.join(best, "vertex").select("vertex", F.least("label", "nl").alias("label"))
         hop = stepped.select(F.col("vertex").alias("label"), F.col("label").alias("jump"))
-        jumped = stepped.join(hop, "label").select("vertex", F.least("label", "jump").alias("label"))
+        # Most vertices of a large component share one label: a hot key.
+        jumped = lookup(stepped, hop, "label", "inner", dim_is_small=few).select(
+            "vertex", F.least("label", "jump").alias("label"))
         jumped = jumped.checkpoint()
         moved = jumped.join(labels.withColumnRenamed("label", "old"), "vertex").where(
             F.col("label") != F.col("old")
@@ -67,6 +75,8 @@ def pagerank(edges: DataFrame, a: str = "user_a", b: str = "user_b", damping: fl
     adj = both_directions(edges, a, b).checkpoint()
     degree = adj.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     n = degree.count()
+    few = n <= DEFAULT_BROADCAST_ROWS
+    hot_src = None if few else hot_keys(adj, ["src"]).checkpoint()
     base = (1.0 - damping) / n
     ranks = degree.select(F.col("src").alias("vertex"), F.lit(1.0 / n).alias("rank"), "deg").checkpoint()
     done = 0
@@ -74,7 +84,8 @@ def pagerank(edges: DataFrame, a: str = "user_a", b: str = "user_b", damping: fl
         prev = ranks
         for _ in range(rounds_per_check):
             share = ranks.select(F.col("vertex").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
-            got = adj.join(share, "src").groupBy("dst").agg(F.sum("share").alias("s"))
+            got = lookup(adj, share, "src", "inner", dim_is_small=few, hot=hot_src).groupBy("dst").agg(
+                F.sum("share").alias("s"))
             ranks = ranks.join(got.withColumnRenamed("dst", "vertex"), "vertex", "left").select(
                 "vertex", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"), "deg"
             )

@@ -3,8 +3,14 @@
 A fact looks up a surrogate key by natural id.  When the dimension projection
 is small enough, broadcasting it avoids shuffling the fact at all and makes a
 hot id harmless.  The size is checked by counting the projection first (cheap
-on a written Parquet table); beyond the limit the plain shuffle join is used,
-where adaptive execution splits skewed partitions of the fact side.
+on a written Parquet table).
+
+Beyond that limit the lookup splits the fact by key heat.  Keys holding more
+than ``hot_key_rows`` rows are found with one partial aggregation; there can
+be at most rows / ``hot_key_rows`` of them, so they and their dimension rows
+are small by construction and are joined by broadcast.  Every other row takes
+the shuffle join, where no key is large any more.  Rows with a NULL key never
+match, so they bypass the join entirely instead of piling into one partition.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from pyspark.sql import functions as F
 # each, so the limit keeps a broadcast well under the default 8 GB cap and
 # executor memory.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# A key with more rows than this is joined by broadcast instead of by shuffle.
+DEFAULT_HOT_KEY_ROWS = 5_000_000
 
 
 def small_enough(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
@@ -23,14 +31,58 @@ def small_enough(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def hot_keys(df: DataFrame, keys: list[str], hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+             max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Keys of ``df`` holding more than ``hot_key_rows`` rows (at most rows / ``hot_key_rows``)."""
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(
+        F.col("_rows") > hot_key_rows
+    ).select(*keys)
+    if not small_enough(hot, max_broadcast_rows):
+        raise ValueError("more hot keys than can be broadcast; raise hot_key_rows")
+    return hot
+
+
+def _no_match(rows: DataFrame, dim: DataFrame, keys: list[str], how: str) -> DataFrame | None:
+    """Rows with a NULL key, shaped as the join would return them."""
+    if how in ("inner", "left_semi"):
+        return None
+    if how == "left_anti":
+        return rows
+    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields if f.name not in keys]
+    return rows.select("*", *extra)
+
+
 def lookup(
     df: DataFrame,
     dim: DataFrame,
     on: str | list[str],
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    dim_is_small: bool | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``df`` with ``dim`` on equal ``on`` columns, broadcasting a small ``dim``."""
-    if small_enough(dim, max_broadcast_rows):
-        dim = F.broadcast(dim)
-    return df.join(dim, on, how)
+    """Join ``df`` with ``dim`` on equal ``on`` columns (``how``: left, inner, left_semi, left_anti).
+
+    ``dim`` should hold each key once, as a dimension does.  Callers that already
+    know the dimension's size pass ``dim_is_small``; callers that join the same
+    rows repeatedly can pass their hot keys (``hot``, from ``hot_keys``) once computed.
+    """
+    if dim_is_small is None:
+        dim_is_small = small_enough(dim, max_broadcast_rows)
+    if dim_is_small:
+        return df.join(F.broadcast(dim), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    keyed, nulls = df.where(present), df.where(~present)
+    if hot is None:
+        hot = hot_keys(keyed, keys, hot_key_rows, max_broadcast_rows)
+    hot = F.broadcast(hot)
+    cold_rows = keyed.join(hot, keys, "left_anti")
+    hot_rows = keyed.join(hot, keys, "left_semi")
+    hot_dim = dim.join(hot, keys, "left_semi")
+    out = cold_rows.join(dim, on, how).unionByName(hot_rows.join(F.broadcast(hot_dim), on, how))
+    missing = _no_match(nulls, dim, keys, how)
+    return out.unionByName(missing) if missing is not None else out

@@ -313,15 +313,15 @@ def business_peak_checkin_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkin_gap_stats(events: DataFrame) -> DataFrame:
     """Distinct check-in times per business, first and last, and longest quiet gap.
 
-    Gaps are found in two levels: inside each (business, month) bucket, then
-    between the last time of one non-empty bucket and the first of the next.
-    Both windows hold at most one bucket or one row per month, so a business with
-    a huge history is spread over many tasks.
+    Gaps are found in two levels: inside each (business, day) bucket, then
+    between the last time of one non-empty day and the first of the next.  An
+    inner window holds at most 86,400 distinct seconds and the outer one a row
+    per active day, so a business with a huge history never lands in one window.
     """
     times = events.where(F.col("checkin_time").isNotNull()).select(
         "business_id", "checkin_time"
     ).distinct().select(
-        "business_id", "checkin_time", F.trunc(F.to_date("checkin_time"), "month").alias("_bucket"),
+        "business_id", "checkin_time", F.to_date("checkin_time").alias("_bucket"),
     )
     as_seconds = epoch_seconds("checkin_time")
     inner_w = Window.partitionBy("business_id", "_bucket").orderBy("checkin_time")

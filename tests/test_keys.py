@@ -41,3 +41,16 @@ def test_latest_per_key_picks_highest_delivery_and_counts_copies(spark):
     )
     got = {r.id: (r.text, r.batch_id, r.copies) for r in latest_per_key(df, ["id"], copies_col="copies").collect()}
     assert got == {"r1": ("new", 3, 3), "r2": ("x", 2, 2)}
+
+
+def test_lookup_splits_hot_keys_and_keeps_null_keys(spark):
+    from starhouse.operators.lookup import lookup
+
+    fact = spark.createDataFrame(
+        [("hot", i) for i in range(30)] + [("cold", 1), ("gone", 2), (None, 3), (None, 4)], "id string, n int"
+    )
+    dim = spark.createDataFrame([("hot", 10), ("cold", 20)], "id string, key bigint")
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        want = sorted(map(tuple, fact.join(dim, "id", how).collect()), key=str)
+        got = sorted(map(tuple, lookup(fact, dim, "id", how, max_broadcast_rows=1, hot_key_rows=5).collect()), key=str)
+        assert got == want, how
