@@ -1,7 +1,5 @@
 """Physical plans stay JVM-side, push filters to the scan and avoid cartesian products."""
 
-import os
-
 import pytest
 
 from starhouse.plans import dimensions, reports, staging, warehouse
@@ -35,7 +33,6 @@ def test_build_twice_gives_identical_tables(spark, sf001):
     a = warehouse.build_fact_review(spark, sf001)
     b = warehouse.build_fact_review(spark, sf001)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    assert os.path.basename(sf001) == "sf0.01"
 
 
 def test_only_checkin_hours_outside_the_calendar_dangle(spark, sf001):
