@@ -59,3 +59,40 @@ def business_open_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_attribute_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current business's attributes, one cleaned value per row."""
     return attribute_flags(read_current_businesses(spark, data_dir, ["attributes"]))
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+def _expected_sql():
+    from starhouse.plans.current import current_sql
+
+    span = "'^(\\d{1,2}):(\\d{1,2})-(\\d{1,2}):(\\d{1,2})$'"
+
+    def part(i):
+        return f"CAST(regexp_extract(span, {span}, {i}) AS INTEGER)"
+
+    opens, closes = f"({part(1)} * 60 + {part(2)})", f"({part(3)} * 60 + {part(4)})"
+    hours = f"""
+WITH cur AS ({current_sql("business_feed", "business_id", ["hours"])}),
+e AS (SELECT business_id, key AS day_name, json_extract_string(value, '$') AS span
+      FROM cur, json_each(hours) WHERE hours IS NOT NULL AND json_valid(hours))
+SELECT business_id, day_name,
+       CAST(CASE WHEN regexp_matches(span, {span})
+            THEN CASE WHEN {closes} > {opens} THEN {closes} - {opens} ELSE {closes} - {opens} + 1440 END
+            END AS INTEGER) AS open_minutes
+FROM e
+"""
+    quoted = "'(?s)^u?''(.*)''$'"
+    flags = f"""
+WITH cur AS ({current_sql("business_feed", "business_id", ["attributes"])}),
+e AS (SELECT business_id, key AS attribute, json_extract_string(value, '$') AS raw
+      FROM cur, json_each(attributes) WHERE attributes IS NOT NULL AND json_valid(attributes))
+SELECT business_id, attribute,
+       CASE WHEN raw = 'None' THEN NULL WHEN regexp_matches(raw, {quoted}) THEN regexp_extract(raw, {quoted}, 1)
+            ELSE raw END AS value
+FROM e
+"""
+    return hours, flags
+
+
+BUSINESS_OPEN_HOURS_SQL, BUSINESS_ATTRIBUTE_FLAGS_SQL = _expected_sql()

@@ -81,3 +81,30 @@ def review_lines_export(spark: SparkSession, data_dir: str, delivery: str = "bat
     path = table_path(run_folder(spark, "jsonl_write"), "review")
     write_lines(chosen, path)
     return read_lines(spark, path)
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+TIP_CSV_EXPORT_SQL = "SELECT * FROM tip_feed"
+
+REVIEW_LINES_EXPORT_SQL = (
+    "SELECT line FROM feed_lines WHERE feed = 'review' AND contains(file_name, 'batch=08')"
+)
+
+
+def _bulk_load_sql() -> str:
+    older = f"(SELECT * FROM tip_feed WHERE batch_id < {LATEST_DELIVERY})"
+    latest = f"(SELECT * FROM tip_feed WHERE batch_id = {LATEST_DELIVERY})"
+    return f"""
+WITH stored AS (
+  SELECT CAST(row_number() OVER ({facts.TIP_KEY_ORDER_SQL}) AS BIGINT) AS tip_key, *
+  FROM ({facts.tip_rows_sql(older)})),
+new AS ({facts.tip_rows_sql(latest)})
+SELECT * FROM stored
+UNION ALL
+SELECT CAST((SELECT coalesce(max(tip_key), 0) FROM stored) + row_number() OVER ({facts.TIP_KEY_ORDER_SQL})
+            AS BIGINT) AS tip_key, * FROM new
+"""
+
+
+TIP_BULK_LOAD_SQL = _bulk_load_sql()

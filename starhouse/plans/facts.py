@@ -224,3 +224,25 @@ FROM review_feed
     FACT_CHECKIN_SQL,
     CONFORM_TO_TABLE_SQL,
 ) = _expected_sql()
+
+
+def tip_rows_sql(source: str = "tip_feed") -> str:
+    """DuckDB SQL for tip fact rows without their key, over the tips in ``source``."""
+    from starhouse.plans.dimensions import DIM_BUSINESS_SQL, DIM_USER_SQL
+
+    valid = (
+        "CASE WHEN regexp_full_match(t.date, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+        "THEN try_strptime(t.date, '%Y-%m-%d %H:%M:%S') END"
+    )
+    day = (f"CASE WHEN CAST({valid} AS DATE) BETWEEN DATE '{CALENDAR_FIRST_DAY}' AND DATE '{CALENDAR_LAST_DAY}' "
+           f"THEN CAST(year({valid}) * 1000000 + month({valid}) * 10000 + day({valid}) * 100 AS INTEGER) END")
+    return f"""
+WITH u AS ({DIM_USER_SQL}), b AS ({DIM_BUSINESS_SQL})
+SELECT u.user_key, b.business_key, {day} AS time_key, CAST(length(t.text) AS INTEGER) AS text_length,
+       CAST(t.compliment_count AS INTEGER) AS likes
+FROM {source} t LEFT JOIN u ON t.user_id = u.user_id LEFT JOIN b ON t.business_id = b.business_id
+"""
+
+
+TIP_KEY_ORDER_SQL = ("ORDER BY user_key NULLS FIRST, business_key NULLS FIRST, time_key NULLS FIRST, "
+                     "text_length NULLS FIRST, likes NULLS FIRST")
