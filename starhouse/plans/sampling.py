@@ -118,3 +118,18 @@ REFERENCED_USERS_SQL = f"""
 SELECT u.* FROM user_feed u
 WHERE EXISTS (SELECT 1 FROM ({ACTIVE_USER_IDS_SQL}) a WHERE a.user_id IS NOT DISTINCT FROM u.user_id)
 """
+
+RAW_FEED_SUBSAMPLE_SQL = """
+WITH o AS (SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object,
+                  CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+                       THEN json_extract_string(line, '$.user_id') END AS user_id
+           FROM feed_lines),
+r AS (SELECT line_id, feed, line, is_object, user_id FROM o WHERE feed = 'review'
+      ORDER BY file_name, line_no, line_id LIMIT 100000),
+named AS (SELECT user_id FROM r WHERE is_object
+          UNION SELECT user_id FROM o WHERE feed = 'tip' AND is_object)
+SELECT line_id, feed, line FROM r
+UNION ALL
+SELECT line_id, feed, line FROM o u WHERE feed = 'user' AND is_object
+  AND EXISTS (SELECT 1 FROM named n WHERE n.user_id IS NOT DISTINCT FROM u.user_id)
+"""

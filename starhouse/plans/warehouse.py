@@ -233,3 +233,38 @@ def warehouse_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "warehouse_foreign_keys")
     w = build_warehouse(spark, read_all_feeds(spark, data_dir), folder)
     return dangling_keys(spark, w.paths)
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+def _expected_sql() -> tuple[str, str]:
+    from starhouse.plans.calendar import CALENDAR_END, CALENDAR_START
+
+    tables = {
+        "dim_location": dims.DIM_LOCATION_SQL,
+        "dim_business": dims.DIM_BUSINESS_SQL,
+        "dim_category": dims.DIM_CATEGORY_SQL,
+        "bridge_business_category": dims.BRIDGE_BUSINESS_CATEGORY_SQL,
+        "dim_time": (f"SELECT unnest(generate_series(TIMESTAMP '{CALENDAR_START}', TIMESTAMP '{CALENDAR_END}', "
+                     "INTERVAL 1 HOUR))"),
+        "dim_user": dims.DIM_USER_SQL,
+        "fact_review": facts.FACT_REVIEW_SQL,
+        "fact_tip": facts.FACT_TIP_SQL,
+        "fact_checkin": facts.FACT_CHECKIN_SQL,
+    }
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in tables.items()
+    )
+    first = int(CALENDAR_START[:4] + CALENDAR_START[5:7] + CALENDAR_START[8:10] + CALENDAR_START[11:13])
+    last = int(CALENDAR_END[:4] + CALENDAR_END[5:7] + CALENDAR_END[8:10] + CALENDAR_END[11:13])
+    dangling = f"""
+SELECT 'fact_checkin' AS child_table, 'time_key' AS column_name, CAST(time_key AS BIGINT) AS missing_key,
+       count(*) AS occurrences
+FROM ({facts.FACT_CHECKIN_SQL})
+WHERE time_key IS NOT NULL AND (time_key < {first} OR time_key > {last})
+GROUP BY time_key
+"""
+    return counts, dangling
+
+
+WAREHOUSE_BUILD_SQL, WAREHOUSE_FOREIGN_KEYS_SQL = _expected_sql()
