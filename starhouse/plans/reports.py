@@ -644,10 +644,10 @@ GROUP BY ALL
     sql["elite_user_years"] = f"""
 WITH cur AS ({current_sql("user_feed", "user_id", ["elite"])}),
 t AS (SELECT user_id,
-             list_transform(string_split(elite, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS toks
+             list_transform(string_split(elite, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS toks
       FROM cur WHERE elite IS NOT NULL)
 SELECT DISTINCT user_id, CAST(tok AS INTEGER) AS year
-FROM (SELECT user_id, unnest(toks) AS tok FROM t) WHERE regexp_full_match(tok, '\d{{4}}')
+FROM (SELECT user_id, unnest(toks) AS tok FROM t) WHERE regexp_full_match(tok, '\\d{{4}}')
 UNION
 SELECT DISTINCT user_id, 2020 AS year FROM t
 WHERE list_contains(list_transform(range(1, len(toks)), lambda i: toks[i] = '20' AND toks[i + 1] = '20'), true)
