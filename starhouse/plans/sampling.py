@@ -56,7 +56,7 @@ def users_referenced(users: DataFrame, ids: DataFrame) -> DataFrame:
 def _user_id_of(lines: DataFrame) -> DataFrame:
     parsed = with_parsed_object(lines, ("line_id", "feed"))
     return parsed.where(F.col("_v").isNotNull()).select(
-        "line_id", "feed", "line", F.try_variant_get("_v", "$.user_id", "string").alias("user_id")
+        "line_id", "feed", "line", F.try_variant_get(F.col("_v").getItem("user_id"), "$", "string").alias("user_id")
     )
 
 

@@ -68,3 +68,12 @@ def test_a_file_with_one_bad_line_loads_nothing(spark, scratch_dir):
     assert status == {"f1": (2, 0, 2, "loaded"), "f2": (2, 2, 0, "failed"), "f3": (2, 2, 0, "failed")}
     staged = spark.read.parquet(f"{scratch_dir}/stg_review")
     assert sorted(r.review_id for r in staged.collect()) == ["r1", "r2"]
+
+
+def test_repeated_field_names_keep_the_last_value(spark):
+    # A made-up tip line that names its compliment count twice.
+    df = lines(spark, [("tip", "t", '{"user_id": "u", "compliment_count": 1, "compliment_count": "4", '
+                                    '"date": "2020-01-01 00:00:00"}')])
+    assert raw.stage_feed(df, "tip").first().compliment_count == 4
+    fields = raw.top_level_fields(df).first().fields
+    assert fields["compliment_count"] == '"4"' and len(fields) == 3
