@@ -110,3 +110,13 @@ def stage_all(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     """Load the five raw feeds file by file into staging; status per file."""
     folder = folder or run_folder(spark, "staging")
     return load_files(_lines(spark, data_dir), folder)
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+STG_CHECKIN_SQL = """
+SELECT json_extract_string(line, '$.business_id') AS business_id,
+       json_extract_string(line, '$.date') AS checkin_date
+FROM (SELECT line FROM feed_lines WHERE feed = 'checkin')
+WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND rtrim(line) LIKE '%}' ELSE false END
+"""
