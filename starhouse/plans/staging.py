@@ -120,3 +120,29 @@ SELECT json_extract_string(line, '$.business_id') AS business_id,
 FROM (SELECT line FROM feed_lines WHERE feed = 'checkin')
 WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND rtrim(line) LIKE '%}' ELSE false END
 """
+
+
+def _stg_tip_sql() -> str:
+    obj = "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND rtrim(line) LIKE '%}' ELSE false END"
+    cc_type, cc_text = "json_type(line, '$.compliment_count')", "json_extract_string(line, '$.compliment_count')"
+    d_type, d_text = "json_type(line, '$.date')", "json_extract_string(line, '$.date')"
+    count = (f"CASE WHEN {cc_type} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+             f"OR ({cc_type} = 'VARCHAR' AND regexp_full_match({cc_text}, '\\s*[+-]?\\d+\\s*')) "
+             f"THEN TRY_CAST(trunc(TRY_CAST(trim({cc_text}) AS DECIMAL(38,9))) AS INTEGER) END")
+    date = (f"CASE WHEN {d_type} = 'VARCHAR' AND regexp_full_match({d_text}, "
+            f"'\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"THEN try_strptime({d_text}, '%Y-%m-%d %H:%M:%S') END")
+    return f"""
+WITH o AS (SELECT line FROM feed_lines WHERE feed = 'tip' AND {obj}),
+v AS (SELECT json_extract_string(line, '$.user_id') AS user_id,
+             json_extract_string(line, '$.business_id') AS business_id,
+             json_extract_string(line, '$.text') AS text,
+             {date} AS tip_date, {count} AS compliment_count,
+             coalesce({d_type}, 'NULL') AS dt, coalesce({cc_type}, 'NULL') AS ct
+      FROM o)
+SELECT user_id, business_id, text, tip_date, compliment_count FROM v
+WHERE (dt = 'NULL' OR tip_date IS NOT NULL) AND (ct = 'NULL' OR compliment_count IS NOT NULL)
+"""
+
+
+STG_TIP_SQL = _stg_tip_sql()
