@@ -146,3 +146,43 @@ WHERE (dt = 'NULL' OR tip_date IS NOT NULL) AND (ct = 'NULL' OR compliment_count
 
 
 STG_TIP_SQL = _stg_tip_sql()
+
+
+def _stg_review_sql() -> str:
+    obj = "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND rtrim(line) LIKE '%}' ELSE false END"
+
+    def jt(f):
+        return f"json_type(line, '$.{f}')"
+
+    def js(f):
+        return f"json_extract_string(line, '$.{f}')"
+
+    numbers = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+
+    def integer(f):
+        return (f"CASE WHEN {jt(f)} IN {numbers} OR ({jt(f)} = 'VARCHAR' AND regexp_full_match({js(f)}, "
+                f"'\\s*[+-]?\\d+\\s*')) THEN TRY_CAST(trunc(TRY_CAST(trim({js(f)}) AS DECIMAL(38,9))) AS INTEGER) END")
+
+    stars = (f"CASE WHEN {jt('stars')} IN {numbers} OR ({jt('stars')} = 'VARCHAR' AND regexp_full_match({js('stars')}, "
+             f"'\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*')) "
+             f"THEN TRY_CAST(round(TRY_CAST(trim({js('stars')}) AS DECIMAL(38,18)), 1) AS DECIMAL(2,1)) END")
+    date = (f"CASE WHEN {jt('date')} = 'VARCHAR' AND regexp_full_match({js('date')}, "
+            f"'\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"THEN try_strptime({js('date')}, '%Y-%m-%d %H:%M:%S') END")
+    typed = {"cool": integer("cool"), "funny": integer("funny"), "useful": integer("useful"),
+             "stars": stars, "review_date": date}
+    sources = {"cool": "cool", "funny": "funny", "useful": "useful", "stars": "stars", "review_date": "date"}
+    checks = " AND ".join(f"(coalesce({jt(src)}, 'NULL') = 'NULL' OR {col} IS NOT NULL)"
+                          for col, src in sources.items())
+    return f"""
+WITH o AS (SELECT line FROM feed_lines WHERE feed = 'review' AND {obj}),
+v AS (SELECT line, {js('business_id')} AS business_id, {typed['cool']} AS cool, {typed['review_date']} AS review_date,
+             {typed['funny']} AS funny, {js('review_id')} AS review_id, {typed['stars']} AS stars,
+             {js('text')} AS text, {typed['useful']} AS useful, {js('user_id')} AS user_id
+      FROM o)
+SELECT business_id, cool, review_date, funny, review_id, stars, text, useful, user_id FROM v
+WHERE {checks}
+"""
+
+
+STG_REVIEW_SQL = _stg_review_sql()
