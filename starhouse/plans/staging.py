@@ -186,3 +186,46 @@ WHERE {checks}
 
 
 STG_REVIEW_SQL = _stg_review_sql()
+
+
+def _stg_user_sql() -> str:
+    obj = "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND rtrim(line) LIKE '%}' ELSE false END"
+
+    def jt(f):
+        return f"json_type(line, '$.{f}')"
+
+    def js(f):
+        return f"json_extract_string(line, '$.{f}')"
+
+    numbers = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+
+    def integer(f):
+        return (f"CASE WHEN {jt(f)} IN {numbers} OR ({jt(f)} = 'VARCHAR' AND regexp_full_match({js(f)}, "
+                f"'\\s*[+-]?\\d+\\s*')) THEN TRY_CAST(trunc(TRY_CAST(trim({js(f)}) AS DECIMAL(38,9))) AS INTEGER) END")
+
+    avg = (f"CASE WHEN {jt('average_stars')} IN {numbers} OR ({jt('average_stars')} = 'VARCHAR' AND "
+           f"regexp_full_match({js('average_stars')}, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*')) "
+           f"THEN TRY_CAST(round(TRY_CAST(trim({js('average_stars')}) AS DECIMAL(38,18)), 2) AS DECIMAL(3,2)) END")
+    since = (f"CASE WHEN {jt('member_since')} = 'VARCHAR' AND regexp_full_match({js('member_since')}, "
+             f"'\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+             f"THEN try_strptime({js('member_since')}, '%Y-%m-%d %H:%M:%S') END")
+    ints = ["review_count", "useful", "funny", "cool", "fans"] + [
+        f"compliment_{n}" for n in
+        ("hot", "more", "profile", "cute", "list", "note", "plain", "cool", "funny", "writer", "photos")]
+    typed = {c: integer(c) for c in ints}
+    typed.update(average_stars=avg, member_since=since)
+    checks = " AND ".join(f"(coalesce({jt(c)}, 'NULL') = 'NULL' OR {c} IS NOT NULL)" for c in typed)
+    order = ["user_id", "name", "review_count", "member_since", "friends", "useful", "funny", "cool", "fans",
+             "elite", "average_stars"] + ints[5:]
+    exprs = {"user_id": js("user_id"), "name": js("name"), "friends": "CAST(NULL AS VARCHAR)",
+             "elite": "CAST(NULL AS VARCHAR)", **typed}
+    select = ", ".join(f"{exprs[c]} AS {c}" for c in order)
+    return f"""
+WITH o AS (SELECT line FROM feed_lines WHERE feed = 'user' AND {obj}),
+v AS (SELECT line, {select} FROM o)
+SELECT {", ".join(order)} FROM v
+WHERE {checks}
+"""
+
+
+STG_USER_SQL = _stg_user_sql()
