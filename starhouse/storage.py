@@ -49,7 +49,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     Reading back cuts the lineage: later steps start from the stored files, so a
     lost executor costs a re-read, not a recomputation of the whole plan.
     """
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
