@@ -46,7 +46,7 @@ class Template:
         self.license, self.size = license, len(text)
         self.words = [w.lower() for w in WORD.findall(text)]
         self.hint = HINTS.search(text).start()
-        known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = compressor(known)
 
 
@@ -72,7 +72,7 @@ def find_notices(text: str) -> list[Notice]:
         ranked = []
         for template in templates():
             first = max(done, hint.start() - template.hint)
-            block = text[first:first + template.size].encode()
+            block = text[first:first + template.size].lower().encode()
             reduction = 1 - len(template.compressor.compress(block)) / len(plain.compress(block))
             if reduction >= LEAST_REDUCTION:
                 ranked.append((reduction, template))

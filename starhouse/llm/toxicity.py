@@ -91,7 +91,7 @@ def graded(texts: list[bytes], toxic: np.ndarray, words: list[tuple[bytes, bool]
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade: np.ndarray, width: int, grades: int,
-                steps: int = 600, rate: float = 0.05, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+                steps: int = 1000, rate: float = 0.1, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds that make the grades most likely, by gradient steps of adapted size (Adam).
 
     Thresholds are the first one plus exponentials, so they stay in order.
@@ -134,8 +134,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", g
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            # Words that tell nothing become one placeholder each, as only their number counts.
-            texts = [b" ".join(w if w in columns else b"-" for w in t.translate(WORD_BYTES).split()) for t in encoded(block)]
+            # Of words that tell nothing only the number counts: each becomes a byte that is in no text.
+            texts = [b" ".join(w if w in columns else b"\xff" for w in t.translate(WORD_BYTES).split()) for t in encoded(block)]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), block.column("label")], names=["text", "label"])
 
     found = sorted((bytes(r["text"]), r["label"]) for r in sample.mapInArrow(reduce, "text binary, label int").collect())
