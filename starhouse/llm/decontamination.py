@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -31,6 +32,9 @@ from starhouse.storage import run_folder, write_table
 PHRASE_WORDS = 10
 NEAR_WORDS = 20
 GROUP_BYTES = 16_000_000
+# Positions that a search holds at once, and the bits of a position beside its word's code.
+PART_POSITIONS = 500_000
+SHIFT = 32
 
 # Words of a benchmark whose positions are indexed, about 100 bytes each on every executor.
 MAX_VOCABULARY = 5_000_000
@@ -43,49 +47,81 @@ def phrases(words: list[bytes], size: int = PHRASE_WORDS) -> set[tuple[bytes, ..
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))}
 
 
-def holds(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Which of ``wanted`` are in the sorted ``places``."""
-    at = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
-    return places[at] == wanted
+@dataclass
+class Wanted:
+    """Phrases as rows of word codes in one table, filled up with -1, each with the ids of its items."""
 
+    codes: dict[bytes, int]
+    words: np.ndarray
+    names: list[set[str]]
 
-def any_within(places: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-    """Whether one of the sorted ``places`` lies in each range from ``firsts`` to ``lasts``."""
-    return np.searchsorted(places, lasts, side="right") > np.searchsorted(places, firsts)
+    @classmethod
+    def of(cls, group: dict[tuple[bytes, ...], set[str]]) -> Wanted:
+        codes = {w: i for i, w in enumerate(sorted({w for phrase in group for w in phrase}))}
+        words = np.full((len(group), PHRASE_WORDS), -1, dtype=np.int64)
+        for row, phrase in zip(words, group, strict=True):
+            row[:len(phrase)] = [codes[w] for w in phrase]
+        return cls(codes, words, list(group.values()))
 
 
-def phrase_starts(index: dict[bytes, np.ndarray], phrase: tuple[bytes, ...]) -> np.ndarray:
-    """Where ``phrase`` begins, by intersecting shifted position lists from the rarest word on."""
-    by_rarity = sorted(range(len(phrase)), key=lambda i: len(index[phrase[i]]))
-    starts = index[phrase[by_rarity[0]]] - by_rarity[0]
-    for i in by_rarity[1:]:
-        if not len(starts):
-            break
-        starts = starts[holds(index[phrase[i]], starts + i)]
-    return starts
+class Postings:
+    """Positions of words in a block of documents, as one sorted array of word code and position.
 
-
-def near_matches(index: dict[bytes, np.ndarray], phrase: tuple[bytes, ...], within: int,
-                 bounds: np.ndarray) -> np.ndarray:
-    """Positions of the rarest word of ``phrase`` that share a run of ``within`` words with all its other words.
-
-    ``bounds`` has the first position of each document and one past the last; a run stays in its document.
+    ``bounds`` has the first position of each document and one past the last.
     """
-    rarest, *others = sorted((index[w] for w in set(phrase)), key=len)
-    for places in others:
-        if not len(rarest):
-            return rarest
-        rarest = rarest[any_within(places, rarest - within + 1, rarest + within - 1)]
-    document = np.searchsorted(bounds, rarest, side="right")
-    low, high = bounds[document - 1], bounds[document] - 1
-    found = np.zeros(len(rarest), dtype=bool)
-    for before in range(within if len(rarest) else 0):
-        first = rarest - before
-        every = np.ones(len(rarest), dtype=bool)
-        for places in others:
-            every &= any_within(places, np.maximum(first, low), np.minimum(first + within - 1, high))
-        found |= every
-    return rarest[found]
+
+    def __init__(self, codes: np.ndarray, ends: np.ndarray, positions: np.ndarray, bounds: np.ndarray, words: int) -> None:
+        counts = np.diff(ends)
+        order = np.argsort(codes)
+        self.count = np.zeros(words, dtype=np.int64)
+        self.count[codes] = counts
+        self.first = starts_of(self.count)
+        rows = np.repeat(ends[:-1][order] - starts_of(counts[order])[:-1], counts[order]) + np.arange(counts.sum())
+        self.keys = (np.repeat(codes[order], counts[order]) << SHIFT) + positions[rows]
+        self.bounds = bounds
+
+    def any_within(self, codes: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """Whether each word occurs from one position to another, both included."""
+        at = np.searchsorted(self.keys, (codes << SHIFT) + np.maximum(firsts, 0))
+        return (at < len(self.keys)) & (self.keys[np.minimum(at, len(self.keys) - 1)] <= (codes << SHIFT) + lasts)
+
+    def matches(self, phrases: np.ndarray, near_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For parts of the table ``phrases``: row and start of each exact match, then row and document of each close one.
+
+        Every phrase starts from the positions of its rarest word; the next
+        rarest ones in turn rule out those without them near by.
+        """
+        length = (phrases >= 0).sum(axis=1)
+        count = np.where(phrases >= 0, self.count[phrases], np.iinfo(np.int64).max)
+        possible = np.flatnonzero(count.min(axis=1, initial=np.iinfo(np.int64).max) > 0)
+        rarity = np.argsort(count[possible], axis=1, kind="stable")
+        words = np.take_along_axis(phrases[possible], rarity, axis=1)
+        number = self.count[words[:, 0]]
+        part = starts_of(number)[:-1] // PART_POSITIONS
+        for chosen in np.split(np.arange(len(possible)), np.flatnonzero(np.diff(part)) + 1):
+            row = np.repeat(chosen, number[chosen])
+            nth = np.arange(len(row)) - np.repeat(starts_of(number[chosen])[:-1], number[chosen])
+            place = self.keys[self.first[words[row, 0]] + nth] & ((1 << SHIFT) - 1)
+            for k in range(1, phrases.shape[1]):
+                kept = (words[row, k] < 0) | self.any_within(words[row, k], place - near_words + 1, place + near_words - 1)
+                row, place = row[kept], place[kept]
+            start = place - rarity[row, 0]
+            exact = np.ones(len(row), dtype=bool)
+            for k in range(1, phrases.shape[1]):
+                at = start + rarity[row, k]
+                exact &= (words[row, k] < 0) | ((at >= 0) & self.any_within(words[row, k], at, at))
+            document = np.searchsorted(self.bounds, place, side="right") - 1
+            close = exact | (length[possible[row]] == 1)
+            unsure = np.flatnonzero(~close)
+            low, high = self.bounds[document[unsure]], self.bounds[document[unsure] + 1] - 1
+            for before in range(near_words if len(unsure) else 0):
+                first = place[unsure] - before
+                every = np.ones(len(unsure), dtype=bool)
+                for k in range(1, phrases.shape[1]):
+                    code = words[row[unsure], k]
+                    every &= (code < 0) | self.any_within(code, np.maximum(first, low), np.minimum(first + near_words - 1, high))
+                close[unsure] |= every
+            yield possible[row[exact]], start[exact], possible[row[close]], document[close]
 
 
 def build_index(docs: DataFrame, vocabulary: set[bytes], id_col: str, text_col: str) -> DataFrame:
@@ -125,10 +161,10 @@ def build_index(docs: DataFrame, vocabulary: set[bytes], id_col: str, text_col:
     return write_table(indexed, run_folder(spark, "word-index"))
 
 
-def search(index: DataFrame, wanted: dict[tuple[bytes, ...], set[str]], near_words: int) -> DataFrame:
+def search(index: DataFrame, group: dict[tuple[bytes, ...], set[str]], near_words: int) -> DataFrame:
     """One row per indexed document: merged ``spans`` of words in a phrase, and the ids of phrases found there."""
     kind = index.schema["ids"].dataType.elementType.simpleString()
-    sent = index.sparkSession.sparkContext.broadcast(wanted)
+    sent = index.sparkSession.sparkContext.broadcast(Wanted.of(group))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,26 +175,27 @@ def search(index: DataFrame, wanted: dict[tuple[bytes, ...], set[str]], near_wor
                                   "spans array<struct<first: int, last: int>>, items array<string>, near_items array<string>")
 
 
-def search_block(row: dict[str, pa.Scalar], wanted: dict[tuple[bytes, ...], set[str]], near_words: int) -> pa.RecordBatch:
+def search_block(row: dict[str, pa.Scalar], wanted: Wanted, near_words: int) -> pa.RecordBatch:
     lists, ids = row["positions"].values, row["ids"].values
-    ends, places = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
-    index = {w: places[ends[i]:ends[i + 1]] for i, w in enumerate(row["words"].as_py())}
-    bounds = row["bounds"].values.to_numpy()
+    bounds = row["bounds"].values.to_numpy().astype(np.int64)
+    there = np.array([wanted.codes.get(w, -1) for w in row["words"].as_py()], dtype=np.int64)
+    ends, positions = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy(zero_copy_only=False)
+    if (there < 0).any():  # words of other groups of items only
+        kept = np.repeat(there >= 0, np.diff(ends))
+        positions, ends = positions[ends[0]:ends[-1]][kept], starts_of(np.diff(ends)[there >= 0])
+        there = there[there >= 0]
     edges = np.zeros(int(bounds[-1]) + 1, dtype=np.int64)
     items, near = defaultdict(set), defaultdict(set)
-    for phrase, names in wanted.items():
-        if not all(w in index for w in phrase):
-            continue
-        close = near_matches(index, phrase, max(near_words, len(phrase)), bounds)
-        for document in np.unique(np.searchsorted(bounds, close, side="right") - 1).tolist():
-            near[document] |= names
-        if not len(close):
-            continue
-        starts = phrase_starts(index, phrase)
-        edges[starts] += 1
-        np.subtract.at(edges, starts + len(phrase), 1)
-        for document in np.unique(np.searchsorted(bounds, starts, side="right") - 1).tolist():
-            items[document] |= names
+    if len(there):
+        length = (wanted.words >= 0).sum(axis=1)
+        for phrase, start, close, document in Postings(there, ends, positions, bounds, len(wanted.codes)).matches(
+                wanted.words, near_words):
+            np.add.at(edges, start, 1)
+            np.subtract.at(edges, start + length[phrase], 1)
+            exact = np.searchsorted(bounds, start, side="right") - 1
+            for found, rows, documents in ((items, phrase, exact), (near, close, document)):
+                for i, d in np.unique(np.stack((rows, documents)), axis=1).T.tolist():
+                    found[d] |= wanted.names[i]
     hit = np.diff(np.concatenate(([0], np.cumsum(edges) > 0)).astype(np.int8))
     firsts, lasts = np.flatnonzero(hit == 1), np.flatnonzero(hit == -1) - 1
     spans = defaultdict(list)
