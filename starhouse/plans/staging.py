@@ -118,12 +118,12 @@ STG_CHECKIN_SQL = """
 SELECT json_extract_string(line, '$.business_id') AS business_id,
        json_extract_string(line, '$.date') AS checkin_date
 FROM (SELECT line FROM feed_lines WHERE feed = 'checkin')
-WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND rtrim(line) LIKE '%}' ELSE false END
+WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
 """
 
 
 def _stg_tip_sql() -> str:
-    obj = "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND rtrim(line) LIKE '%}' ELSE false END"
+    obj = "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"
     cc_type, cc_text = "json_type(line, '$.compliment_count')", "json_extract_string(line, '$.compliment_count')"
     d_type, d_text = "json_type(line, '$.date')", "json_extract_string(line, '$.date')"
     count = (f"CASE WHEN {cc_type} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
@@ -149,7 +149,7 @@ STG_TIP_SQL = _stg_tip_sql()
 
 
 def _stg_review_sql() -> str:
-    obj = "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND rtrim(line) LIKE '%}' ELSE false END"
+    obj = "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"
 
     def jt(f):
         return f"json_type(line, '$.{f}')"
@@ -189,7 +189,7 @@ STG_REVIEW_SQL = _stg_review_sql()
 
 
 def _stg_user_sql() -> str:
-    obj = "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND rtrim(line) LIKE '%}' ELSE false END"
+    obj = "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"
 
     def jt(f):
         return f"json_type(line, '$.{f}')"

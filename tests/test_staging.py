@@ -77,3 +77,26 @@ def test_repeated_field_names_keep_the_last_value(spark):
     assert raw.stage_feed(df, "tip").first().compliment_count == 4
     fields = raw.top_level_fields(df).first().fields
     assert fields["compliment_count"] == '"4"' and len(fields) == 3
+
+
+def test_only_a_line_that_is_one_object_is_accepted(spark):
+    """Made-up tip lines: white space around an object is fine, anything else beside it is not."""
+    good = '{"user_id": "u", "compliment_count": 1}'
+    accepted = [good, good + "\t", good + "\r", " \t" + good + " "]
+    rejected = [good + good, good + " " + good, good + "," + good, good + "}", "[" + good + "]", good + "]", good + " x",
+                "{'user_id': 'u'}", "null", "7", '"text"', good[:-1], "{"]
+    df = lines(spark, [("tip", "t", text) for text in accepted + rejected])
+    reasons = {r.line_id: r.reason for r in raw.quarantine(df).collect()}
+    assert reasons == {i: "malformed" for i in range(len(accepted), len(accepted + rejected))}
+    assert {r.line_id for r in raw.top_level_fields(df).collect()} == set(range(len(accepted)))
+
+
+def test_integers_are_cut_and_range_failures_are_not_conversion_failures(spark):
+    """Made-up review lines with numbers just below a whole one, out of range, and no numbers at all."""
+    df = lines(spark, [("review", "f", '{"review_id": "a", "useful": 2.9999999999, "funny": -2.9999999999}'),
+                       ("review", "f", '{"review_id": "b", "useful": 99999999999, "stars": 123.4}'),
+                       ("review", "f", '{"review_id": "c", "useful": "2.5", "stars": "good"}')])
+    (row,) = raw.stage_feed(df, "review").collect()
+    assert (row.useful, row.funny) == (2, -2)
+    assert {r.line_id: r.reason for r in raw.quarantine(df).collect()} == {1: "bad_value", 2: "bad_value"}
+    assert sorted((r.line_id, r.column_name) for r in raw.conversion_failures(df).collect()) == [(2, "stars"), (2, "useful")]
