@@ -26,13 +26,12 @@ def both_directions(edges: DataFrame, a: str = "user_a", b: str = "user_b") -> D
     )
 
 
-def connected_components(edges: DataFrame, a: str = "user_a", b: str = "user_b",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "user_a", b: str = "user_b") -> DataFrame:
     """(vertex, component): the smallest vertex id reachable from each vertex.
 
     Minimum-label propagation with pointer jumping: each round a vertex takes
     the smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease and always name a vertex of the same component,
+    label, until no label moves.  Labels only decrease and always name a vertex of the same component,
     so the fixed point is the component minimum; jumping shortens long paths.
     """
     shared_root(edges.sparkSession)
@@ -42,7 +41,7 @@ def connected_components(edges: DataFrame, a: str = "user_a", b: str = "user_b",
         "src", "vertex"
     ).checkpoint()
     few = small_enough(labels)
-    for _ in range(max_rounds):
+    while True:
         nbr = lookup(adj, labels.withColumnRenamed("vertex", "dst").withColumnRenamed("label", "nl"), "dst",
                      "inner", dim_is_small=few, hot=hot_dst)
         best = nbr.groupBy("src").agg(F.min("nl").alias("nl")).withColumnRenamed("src", "vertex")
@@ -62,43 +61,40 @@ def connected_components(edges: DataFrame, a: str = "user_a", b: str = "user_b",
 
 
 def pagerank(edges: DataFrame, a: str = "user_a", b: str = "user_b", damping: float = 0.85,
-             tolerance: float = 1e-7, rounds_per_check: int = 5, max_rounds: int = 300) -> DataFrame:
+             tolerance: float = 1e-7, rounds_per_check: int = 5) -> DataFrame:
     """(vertex, rank) of an undirected graph, each edge followed both ways.
 
     Power iteration of rank(v) = (1 - d)/N + d * sum(rank(u)/deg(u)) over
     neighbours u.  Every vertex has an edge, so no rank mass leaks and ranks
     keep summing to 1.  Stops when no rank moves by more than ``tolerance``
-    relative to itself over a round.
+    relative to itself over a round; as changes shrink by the factor ``damping``
+    a round, that always comes.  Every edge carries its share of a rank, so a
+    round reads the ranks once and its plan does not double.
     """
-    spark = edges.sparkSession
-    shared_root(spark)
+    shared_root(edges.sparkSession)
     adj = both_directions(edges, a, b).checkpoint()
-    degree = adj.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    degree = adj.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
     n = degree.count()
     few = n <= DEFAULT_BROADCAST_ROWS
-    hot_src = None if few else hot_keys(adj, ["src"]).checkpoint()
-    base = (1.0 - damping) / n
-    ranks = degree.select(F.col("src").alias("vertex"), F.lit(1.0 / n).alias("rank"), "deg").checkpoint()
-    done = 0
-    while done < max_rounds:
-        prev = ranks
+    shares = lookup(adj, degree, "src", "inner", dim_is_small=few).select(
+        "src", F.col("dst").alias("vertex"), (F.lit(damping) / F.col("deg")).alias("share")).checkpoint()
+    hot_src = None if few else hot_keys(shares, ["src"]).checkpoint()
+    base = degree.select(F.col("src").alias("vertex"), F.lit((1.0 - damping) / n if n else 0.0).alias("rank"))
+    ranks = base.withColumn("rank", F.lit(1.0 / n if n else 0.0))
+    while True:
+        before = ranks
         for _ in range(rounds_per_check):
-            share = ranks.select(F.col("vertex").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
-            got = lookup(adj, share, "src", "inner", dim_is_small=few, hot=hot_src).groupBy("dst").agg(
-                F.sum("share").alias("s"))
-            ranks = ranks.join(got.withColumnRenamed("dst", "vertex"), "vertex", "left").select(
-                "vertex", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"), "deg"
-            )
+            given = lookup(shares, ranks.withColumnRenamed("vertex", "src"), "src", "inner", dim_is_small=few, hot=hot_src)
+            received = given.select("vertex", (F.col("rank") * F.col("share")).alias("rank"))
+            ranks = received.unionByName(base).groupBy("vertex").agg(F.sum("rank").alias("rank"))
         ranks = ranks.checkpoint()
-        done += rounds_per_check
         # The per-round change shrinks geometrically, so the change over the
         # group divided by the rounds in it bounds the last round's change.
-        drift = ranks.join(prev.select("vertex", F.col("rank").alias("old")), "vertex").agg(
+        drift = ranks.join(before.withColumnRenamed("rank", "old"), "vertex").agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")
         ).first()["d"]
-        if drift is not None and drift / rounds_per_check < tolerance:
-            break
-    return ranks.select("vertex", "rank")
+        if drift is None or drift / rounds_per_check < tolerance:
+            return ranks
 
 
 def degrees(edges: DataFrame, a: str = "user_a", b: str = "user_b") -> DataFrame:

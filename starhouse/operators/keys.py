@@ -40,32 +40,39 @@ def dense_keys(
 
     ``order_by`` entries are column names (ascending, NULLs first) or sort
     expressions.  Equal sort keys get consecutive keys in an arbitrary order.
-    With ``split_ties`` a row hash and a seeded random value extend the sort, so a
-    large group of equal rows is spread over many partitions instead of landing
-    in one task.  The key column comes first in the result.
+    With ``split_ties`` equal rows are counted first and numbered as one group, so
+    a large group of equal rows is one row while it is sorted, and a hash of the
+    row orders rows that only share their sort keys.  No random value takes part,
+    so a task that runs again finds the same rows.  The key column comes first in
+    the result.
     """
-    spark = df.sparkSession
-    shared_root(spark)
+    shared_root(df.sparkSession)
+    columns = df.columns
     sort_exprs = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
     if split_ties:
-        df = df.withColumn("_tie", F.xxhash64(*df.columns)).withColumn("_tie2", F.rand(17))
-        sort_exprs = sort_exprs + [F.col("_tie"), F.col("_tie2")]
-    n = _partitions(df, num_partitions)
+        df = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_tie", F.xxhash64(*columns))
+        sort_exprs = sort_exprs + [F.col("_tie")]
+    else:
+        df = df.withColumn("_copies", F.lit(1).cast("bigint"))
     ranged = (
-        df.repartitionByRange(n, *sort_exprs)
+        df.repartitionByRange(_partitions(df, num_partitions), *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn("_rowid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_rowid"), _LOCAL_BITS)
-    local = F.col("_rowid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    sizes = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ranged.groupBy(part.alias("_part")).agg(F.sum("_copies").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     keyed = ranged.join(F.broadcast(offsets), part == F.col("_part"))
-    value_cols = [c for c in df.columns if c not in ("_tie", "_tie2")]
-    key = (F.lit(start) + F.col("_offset") + local).cast("bigint").alias(key_col)
-    return keyed.select(key, *value_cols)
+    if split_ties:
+        earlier = Window.partitionBy("_part").orderBy("_rowid").rowsBetween(Window.unboundedPreceding, -1)
+        first = F.coalesce(F.sum("_copies").over(earlier), F.lit(0))
+        keyed = keyed.withColumn("_first", first).select(
+            *columns, "_offset", F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias("_local"))
+    else:
+        keyed = keyed.withColumn("_local", F.col("_rowid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    return keyed.select((F.lit(start) + F.col("_offset") + F.col("_local")).cast("bigint").alias(key_col), *columns)
 
 
 def max_key(df: DataFrame, key_col: str) -> int:

@@ -27,19 +27,15 @@ DEFAULT_HOT_KEY_ROWS = 5_000_000
 
 
 def small_enough(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting early)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
-def hot_keys(df: DataFrame, keys: list[str], hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-             max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def hot_keys(df: DataFrame, keys: list[str], hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Keys of ``df`` holding more than ``hot_key_rows`` rows (at most rows / ``hot_key_rows``)."""
-    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(
         F.col("_rows") > hot_key_rows
     ).select(*keys)
-    if not small_enough(hot, max_broadcast_rows):
-        raise ValueError("more hot keys than can be broadcast; raise hot_key_rows")
-    return hot
 
 
 def _no_match(rows: DataFrame, dim: DataFrame, keys: list[str], how: str) -> DataFrame | None:
@@ -78,7 +74,7 @@ def lookup(
         present = present & F.col(k).isNotNull()
     keyed, nulls = df.where(present), df.where(~present)
     if hot is None:
-        hot = hot_keys(keyed, keys, hot_key_rows, max_broadcast_rows)
+        hot = hot_keys(keyed, keys, hot_key_rows)
     hot = F.broadcast(hot)
     cold_rows = keyed.join(hot, keys, "left_anti")
     hot_rows = keyed.join(hot, keys, "left_semi")

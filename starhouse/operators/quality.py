@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 from starhouse.operators.lookup import lookup
 
 
+def require_ids(rows: DataFrame, column: str, max_chars: int = 50) -> DataFrame:
+    """``rows`` if every value of ``column`` occurs once and fits its declared length; else an error."""
+    found = rows.groupBy(column).count().agg(F.max("count").alias("rows"), F.max(F.length(column)).alias("chars")).first()
+    if (found["rows"] or 0) > 1:
+        raise ValueError(f"{column} is not unique: a value occurs in {found['rows']} rows")
+    if (found["chars"] or 0) > max_chars:
+        raise ValueError(f"a {column} has {found['chars']} characters; at most {max_chars} are allowed")
+    return rows
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values (single or composite) occurring in more than one row, with counts.
 

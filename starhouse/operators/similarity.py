@@ -85,7 +85,7 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     ma = members.select(F.col("_id").alias("_ia"), F.col("_fp").alias("_fa"))
     mb = members.select(F.col("_id").alias("_ib"), F.col("_fp").alias("_fb"))
     across = scored.join(ma, "_fa").join(mb, "_fb").select("_ia", "_ib", "similarity")
-    within = ma.join(mb, ma["_fa"] == mb["_fb"]).where(F.col("_ia") != F.col("_ib")).select(
+    within = ma.join(mb, ma["_fa"] == mb["_fb"]).where(F.col("_ia") < F.col("_ib")).select(
         "_ia", "_ib", F.lit(1.0).alias("similarity")
     )
     both = across.unionByName(within)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.columns import parse_time, round_half_away
 from starhouse.operators.keys import dense_keys
 from starhouse.operators.lookup import lookup
+from starhouse.operators.quality import require_ids
 from starhouse.plans.current import (
     BUSINESS_DIM_COLUMNS,
     DIM_BUSINESS_SOURCE_SQL,
@@ -72,6 +73,7 @@ def dim_business(businesses: DataFrame, locations: DataFrame) -> DataFrame:
         term = F.col("_b_" + c) == F.col("_l_" + c)
         cond = term if cond is None else cond & term
     joined = biz.join(loc, cond, "left")
+    require_ids(businesses, "business_id")
     rows = joined.select("business_id", "name", "stars", "review_count", "is_open", "location_key")
     return dense_keys(rows, ["business_id"], "business_key")
 
@@ -126,7 +128,7 @@ def prepare_users(users: DataFrame) -> DataFrame:
 
 
 def dim_user(users: DataFrame) -> DataFrame:
-    return dense_keys(prepare_users(users), ["user_id"], "user_key")
+    return dense_keys(require_ids(prepare_users(users), "user_id"), ["user_id"], "user_key")
 
 
 # ---------------------------------------------------------------- jobs

@@ -34,6 +34,12 @@ def test_components_degrees_and_pagerank(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_a_long_path_is_one_component(spark):
+    path = spark.range(300).selectExpr("lpad(id, 4, '0') AS user_a", "lpad(id + 1, 4, '0') AS user_b")
+    found = connected_components(path)
+    assert found.count() == 301 and found.where("component != '0000'").count() == 0
+
+
 def test_friend_edges_from_lists(spark):
     cols = [c.strip().split(" ")[0] for c in FEED_SCHEMAS["user_feed"].split(",")]
 

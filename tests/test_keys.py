@@ -54,3 +54,21 @@ def test_lookup_splits_hot_keys_and_keeps_null_keys(spark):
         want = sorted(map(tuple, fact.join(dim, "id", how).collect()), key=str)
         got = sorted(map(tuple, lookup(fact, dim, "id", how, max_broadcast_rows=1, hot_key_rows=5).collect()), key=str)
         assert got == want, how
+
+
+def test_many_equal_rows_get_dense_keys(spark):
+    df = spark.createDataFrame([("a", 1)] * 50 + [("b", None)] * 3 + [("a", 2)], "x string, y int")
+    got = sorted((r.k, r.x, r.y or 0) for r in dense_keys(df, ["x"], "k", start=5, split_ties=True, num_partitions=3).collect())
+    assert [k for k, _, _ in got] == list(range(5, 59))
+    assert [x for _, x, _ in got] == ["a"] * 51 + ["b"] * 3
+
+
+def test_ids_that_repeat_or_are_too_long_are_refused(spark):
+    import pytest
+
+    from starhouse.operators.quality import require_ids
+
+    assert require_ids(spark.createDataFrame([("a" * 50,), ("b",)], "id string"), "id").count() == 2
+    for rows, said in (([("a" * 51,)], "51 characters"), ([("a",), ("a",)], "not unique")):
+        with pytest.raises(ValueError, match=said):
+            require_ids(spark.createDataFrame(rows, "id string"), "id")
