@@ -36,7 +36,7 @@ NO_ACTIVITY_DAYS = 9999.0
 
 
 def closure_features(businesses: DataFrame, reviews: DataFrame, checkins: DataFrame) -> DataFrame:
-    """One feature row per business with a known open flag (label 1.0 = open)."""
+    """One feature row per business (label 1.0 = open, 0.0 = closed, NULL = not known)."""
     ts = parse_time("date")
     r = reviews.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_review_stars"),
@@ -45,7 +45,7 @@ def closure_features(businesses: DataFrame, reviews: DataFrame, checkins: DataFr
     c = checkin_events(checkins).where(F.col("checkin_time").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("checkins"), F.max("checkin_time").alias("_last_checkin"),
     )
-    b = businesses.where(F.col("is_open").isNotNull()).select(
+    b = businesses.select(
         "business_id", F.col("is_open").cast("double").alias("label"), "stars",
         F.col("review_count").cast("double").alias("review_count"),
     )
@@ -67,9 +67,12 @@ def closure_features(businesses: DataFrame, reviews: DataFrame, checkins: DataFr
 
 
 def closure_model(features: DataFrame, train_share: int = 80) -> tuple[DataFrame, float]:
-    """(open probability and prediction per business, held-out area under ROC)."""
+    """(open probability and prediction per business, held-out area under ROC).
+
+    Businesses whose open flag is not known are scored like the others but take no part in fitting.
+    """
     bucket = F.abs(F.xxhash64("business_id")) % 100
-    labelled = features.withColumn("_train", bucket < train_share)
+    labelled = features.withColumn("_train", (bucket < train_share) & F.col("label").isNotNull())
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
@@ -77,7 +80,7 @@ def closure_model(features: DataFrame, train_share: int = 80) -> tuple[DataFrame
     ])
     model = pipeline.fit(labelled.where("_train"))
     scored = model.transform(labelled)
-    held_out = scored.where(~F.col("_train"))
+    held_out = scored.where(~F.col("_train") & F.col("label").isNotNull())
     auc = float("nan")
     if held_out.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(held_out)

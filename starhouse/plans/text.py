@@ -9,11 +9,12 @@ the chosen feature sizes, not by the data volume.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def star_pipeline() -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=HASHED_FEATURES),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features", minDocFreq=0),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.1,
                            elasticNetParam=0.0, family="multinomial"),
     ])
@@ -72,10 +73,10 @@ def predict_stars(reviews: DataFrame, holdout_batch: int) -> tuple[DataFrame, Da
 
 def review_star_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stars predicted from review text for the latest delivery, trained on earlier ones."""
-    reviews = read_current_reviews(spark, data_dir, ["stars", "text"])
+    folder = run_folder(spark, "review_star_classifier")
+    reviews = write_table(read_current_reviews(spark, data_dir, ["stars", "text"]), table_path(folder, "reviews"))
     latest = reviews.agg(F.max("batch_id")).first()[0]
     predicted, metrics = predict_stars(reviews, latest)
-    folder = run_folder(spark, "review_star_classifier")
     out = write_table(predicted, table_path(folder, "predictions"))
     m = write_table(metrics, table_path(folder, "metrics")).first()
     log.warning("review_star_classifier: accuracy %.3f against majority baseline %.3f on %d reviews",
@@ -86,39 +87,46 @@ def review_star_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- topics
 
 TOPICS = 8
-VOCABULARY = 5000
+# Buckets that all words are hashed to; the model holds one weight per topic and bucket.
+HASHED_WORDS = 1 << 16
+TOP_WORDS = 10
+
 
+def review_topics(reviews: DataFrame, k: int = TOPICS, seed: int = 7) -> DataFrame:
+    """(review_id, topic, topic_weight, words) from an LDA model of the texts.
 
-def review_topics(reviews: DataFrame, k: int = TOPICS, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """(topic of each review, top words of each topic) from an LDA model of the texts."""
+    Every word counts, however rare or short, but for common English function
+    words.  A review without any other word has neither topic nor weight.
+    """
     docs = reviews.where(F.col("text").isNotNull()).select("review_id", "text")
     pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}']+", toLowercase=True,
-                       minTokenLength=3),
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, minDF=2.0),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS),
         LDA(k=k, maxIter=20, seed=seed, optimizer="online", featuresCol="features"),
     ])
     model = pipeline.fit(docs)
     weights = vector_to_array(F.col("topicDistribution"))
-    scored = model.transform(docs).select("review_id", weights.alias("w"))
+    scored = model.transform(docs).select("review_id", "words", F.when(F.size("words") > 0, weights).alias("w"))
     best = F.array_max("w")
     assigned = scored.select(
-        "review_id", (F.array_position("w", best) - 1).cast("int").alias("topic"), best.alias("topic_weight")
+        "review_id", (F.array_position("w", best) - 1).cast("int").alias("topic"), best.alias("topic_weight"), "words"
     )
-    vocab = model.stages[2].vocabulary
-    # describeTopics has one row per topic (k rows), so it is safe to bring to the driver.
-    described = model.stages[3].describeTopics(10).collect()
-    topics = reviews.sparkSession.createDataFrame(
-        [(int(r["topic"]), [vocab[i] for i in r["termIndices"]]) for r in described],
-        "topic int, top_words array<string>",
-    )
-    return assigned, topics
+    return assigned
+
+
+def topic_words(assigned: DataFrame, k: int = TOPICS, n: int = TOP_WORDS) -> DataFrame:
+    """(topic, word, uses): the ``n`` words used most in the reviews of each topic."""
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").agg(
+        F.count(F.lit(1)).alias("uses"))
+    tops = [uses.where(F.col("topic") == topic).orderBy(F.desc("uses"), "word").limit(n) for topic in range(k)]
+    return reduce(DataFrame.unionByName, tops)
 
 
 def review_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic (0-7) of each current review from an LDA model of review words."""
-    assigned, topics = review_topics(read_current_reviews(spark, data_dir, ["text"]))
     folder = run_folder(spark, "review_topic_clusters")
-    write_table(topics, table_path(folder, "topic_words"))
-    return write_table(assigned, table_path(folder, "review_topics"))
+    reviews = write_table(read_current_reviews(spark, data_dir, ["text"]), table_path(folder, "reviews"))
+    assigned = write_table(review_topics(reviews), table_path(folder, "review_topics"))
+    write_table(topic_words(assigned), table_path(folder, "topic_words"))
+    return assigned.drop("words")

@@ -35,8 +35,19 @@ def test_closure_model_ranks_held_out_businesses(spark, data_root):
 def test_every_review_with_text_gets_one_topic(spark, data_root):
     data = os.path.join(data_root, "sf0.01")
     reviews = read_current_reviews(spark, data, ["text"])
-    assigned, topics = text.review_topics(reviews)
+    assigned = text.review_topics(reviews).cache()
     assert assigned.count() == reviews.where("text IS NOT NULL").count()
     assert assigned.select("review_id").distinct().count() == assigned.count()
     assert assigned.where((F.col("topic") < 0) | (F.col("topic") >= text.TOPICS)).count() == 0
-    assert topics.count() == text.TOPICS
+    assert assigned.where("size(words) = 0 AND (topic IS NOT NULL OR topic_weight IS NOT NULL)").count() == 0
+    assert text.topic_words(assigned).groupBy("topic").count().where(f"count > {text.TOP_WORDS}").count() == 0
+
+
+def test_businesses_without_an_open_flag_are_scored(spark):
+    """Made-up features: busy businesses are open; two have no known flag."""
+    rows = [(f"b{i}", None if i < 2 else float(i % 2), *[float(i % 2 * 10 + i % 3)] * 8) for i in range(200)]
+    features = spark.createDataFrame(rows, "business_id string, label double, " + ", ".join(f"{c} double" for c in models.FEATURES))
+    scored = {r["business_id"]: r for r in models.closure_model(features)[0].collect()}
+    assert len(scored) == 200
+    assert not scored["b0"]["in_training"] and scored["b0"]["is_open"] is None
+    assert scored["b0"]["open_probability"] < 0.5 < scored["b1"]["open_probability"]
