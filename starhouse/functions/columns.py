@@ -73,8 +73,9 @@ def day_key(ts: Column | str) -> Column:
 def epoch_seconds(ts: Column | str) -> Column:
     """Seconds from 1970-01-01 00:00:00 to a zone-less timestamp, by wall clock.
 
-    No session time zone is involved, so differences never jump at daylight
-    saving changes.
+    Computed from the date and the parts of the time, as differences of
+    timestamps go through the session time zone and jump at its clock changes.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, _col(ts))
+    ts = _col(ts)
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + seconds

@@ -96,9 +96,9 @@ def address_lookup(businesses: DataFrame, locations: DataFrame) -> DataFrame:
 def prepare_incoming_businesses(incoming: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per incoming business in dimension form, location by address."""
     best = best_business_rows(incoming)
-    loc = address_lookup(best, locations).groupBy("business_id").agg(
-        F.min("location_key").alias("location_key")
-    )
+    # One key per address first: a shared address then neither fans out nor needs merging again.
+    smallest = locations.groupBy(*dims.ADDRESS_COLUMNS).agg(F.min("location_key").alias("location_key"))
+    loc = address_lookup(best, smallest)
     rows = best.select(
         "business_id", "name",
         round_half_away("stars", 2, 1).alias("stars"),

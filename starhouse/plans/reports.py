@@ -233,15 +233,19 @@ def review_length_quantiles_by_state(spark: SparkSession, data_dir: str) -> Data
     return review_length_quantiles(current_businesses(b, ["state"]), current_reviews(r, ["business_id", "text"]))
 
 
-def distinct_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per business (relative error ``rsd``)."""
-    return reviews.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("reviewers")
-    )
+def distinct_reviewers(reviews: DataFrame) -> DataFrame:
+    """Distinct reviewers per business.
+
+    Counted exactly: most businesses have few reviewers, for which a sketch is
+    both larger and less exact than their distinct ids, and a business with
+    very many is spread over all tasks by the ids of its reviewers.
+    """
+    pairs = reviews.select("business_id", "user_id").distinct()
+    return pairs.groupBy("business_id").agg(F.count("user_id").alias("reviewers"))
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct reviewers of every business."""
+    """Number of distinct reviewers of every business."""
     (r,) = _feeds(spark, data_dir, "review_feed")
     return distinct_reviewers(current_reviews(r, ["business_id", "user_id"]))
 

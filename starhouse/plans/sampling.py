@@ -23,23 +23,27 @@ SAMPLE_LINES = 100_000
 def first_lines(lines: DataFrame, feed: str, n: int = SAMPLE_LINES) -> DataFrame:
     """The first ``n`` lines of ``feed`` ordered by file name, then line number.
 
-    Two passes keep memory bounded whatever the line sizes: a top-``n`` over the
-    narrow sort key (file name, line number, line id) finds the last key taken,
-    then the lines up to that key are read with a plain range filter.
+    Lines are counted per file, and files are added up in order until they hold
+    ``n`` lines.  Only the last of them is sorted, by its narrow key, to find the
+    last line taken; all lines up to it are then read with a plain range filter.
     """
     of_feed = lines.where(F.col("feed") == feed)
-    order = ["file_name", "line_no", "line_id"]
-    top_keys = of_feed.select(*order).orderBy(*order).limit(n)
-    last = top_keys.agg(F.max(F.struct(*order)).alias("k")).first()["k"]
+    left, last_file = n, None
+    for row in of_feed.groupBy("file_name").count().orderBy("file_name").toLocalIterator():
+        last_file = row["file_name"]
+        if row["count"] >= left:
+            break
+        left -= row["count"]
+    else:
+        return of_feed
+    order = ["line_no", "line_id"]
+    in_last = of_feed.where(F.col("file_name") == last_file)
+    last = in_last.select(*order).orderBy(*order).limit(left).agg(F.max(F.struct(*order)).alias("k")).first()["k"]
     if last is None:
         return of_feed.limit(0)
-    f, ln, lid = last["file_name"], last["line_no"], last["line_id"]
-    upto = (
-        (F.col("file_name") < f)
-        | ((F.col("file_name") == f) & (F.col("line_no") < ln))
-        | ((F.col("file_name") == f) & (F.col("line_no") == ln) & (F.col("line_id") <= lid))
-    )
-    return of_feed.where(upto)
+    before = (F.col("line_no") < last["line_no"]) | (
+        (F.col("line_no") == last["line_no"]) & (F.col("line_id") <= last["line_id"]))
+    return of_feed.where((F.col("file_name") < last_file) | ((F.col("file_name") == last_file) & before))
 
 
 def active_user_ids(reviews: DataFrame, tips: DataFrame) -> DataFrame:

@@ -45,3 +45,20 @@ def test_epoch_seconds_ignore_daylight_saving(spark):
         spark.conf.unset("spark.sql.session.timeZone")
     assert d == 7200
     assert keys == 25
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    """Clock changes in New York and in Sao Paulo, where midnight of 2017-10-15 did not exist."""
+    from starhouse.plans.calendar import activity_times
+
+    hour = spark.createDataFrame([("2021-03-14 02:30:00", "2021-03-14 03:30:00")], "a string, b string")
+    empty = spark.createDataFrame([], "date string")
+    checkins = spark.createDataFrame([("b", "2017-10-15 12:00:00", 1)], "business_id string, date string, batch_id int")
+    for zone in ("America/New_York", "America/Sao_Paulo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            gap = hour.select((epoch_seconds(parse_time("b")) - epoch_seconds(parse_time("a"))).alias("d")).first().d
+            day = activity_times(empty, empty, checkins).select(F.col("full_date").cast("string")).first()[0]
+        finally:
+            spark.conf.unset("spark.sql.session.timeZone")
+        assert gap == 3600 and day == "2017-10-15 00:00:00"
