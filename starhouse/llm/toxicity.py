@@ -15,8 +15,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.labels import SAMPLE_ROWS, labelled_sample
@@ -164,6 +165,15 @@ def score_severity(docs: DataFrame, model: Severity, id_col: str = "doc_id", tex
     return rows.mapInArrow(score, schema).withColumnRenamed("id", id_col)
 
 
+def toxic_chance(model: Severity, text: Column) -> Column:
+    """The chance that a text has any toxic grade, as a column to filter whole rows by where they are."""
+    @F.pandas_udf("double")
+    def chance(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.exceeds([(t or "").encode() for t in texts])[:, 0])
+
+    return chance(text)
+
+
 def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected toxic severity of every document, by a model fitted to the labelled documents."""
     docs = read(spark, data_dir, "documents")
