@@ -3,6 +3,9 @@
 Every stage takes the documents that the stage before it kept and returns them
 with the same columns; the last one returns token pieces with their places in
 training sequences.  Each stage's result is written before the next one reads it.
+
+Stages that drop documents write the ids to drop first.  Spark then knows their
+size and sends a short list to where the texts are, instead of shuffling texts.
 """
 
 from __future__ import annotations
@@ -17,23 +20,28 @@ from starhouse.llm.texts import read
 from starhouse.storage import run_folder, write_table
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` but for those whose doc_id is in ``dropped``."""
+    ids = write_table(dropped.select("doc_id").distinct(), run_folder(docs.sparkSession, "dropped"))
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the severity model, fitted to the labelled ones, does not find toxic."""
     model = toxicity.fit_severity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
-    rejected = toxicity.score_severity(docs, model).where("toxic").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.where(toxicity.toxic_chance(model, docs["text"]) <= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest doc_id, of each group of near-duplicates."""
     found = simhash.near_duplicates(docs)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return without(docs, found.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any ten-word phrase of a benchmark item."""
     found = decontamination.find_items(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where("n_hit > 0"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
