@@ -17,7 +17,7 @@ from starhouse.operators.keys import dense_keys, max_key
 from starhouse.operators.latest import latest_per_key
 from starhouse.operators.lookup import lookup
 from starhouse.plans import dimensions as dims
-from starhouse.plans.current import BUSINESS_DIM_COLUMNS, USER_DIM_COLUMNS, current_businesses, current_users
+from starhouse.plans.current import BUSINESS_DIM_COLUMNS, USER_DIM_COLUMNS, current_businesses, current_reviews, current_users
 from starhouse.sources.feeds import read_feed
 from starhouse.storage import run_folder, table_path, write_table
 
@@ -196,6 +196,22 @@ def business_history(rows: DataFrame) -> DataFrame:
     )
 
 
+def business_as_of(reviews: DataFrame, history: DataFrame) -> DataFrame:
+    """Each review with the version of its business that was valid in the review's delivery.
+
+    A business's versions, one per delivery at most, travel as one array, so the
+    history is looked up by business like a dimension and no review is doubled.
+    """
+    version = F.struct("valid_from_batch", "valid_to_batch", "name", "stars", "is_open")
+    versions = history.groupBy("business_id").agg(F.collect_list(version).alias("versions"))
+    found = lookup(reviews.select("review_id", "business_id", "batch_id"), versions, "business_id")
+    valid = F.get(F.filter("versions", lambda v: (v["valid_from_batch"] <= F.col("batch_id")) & (
+        v["valid_to_batch"].isNull() | (F.col("batch_id") < v["valid_to_batch"]))), F.lit(0))
+    return found.withColumn("v", valid).select(
+        "review_id", "business_id", "batch_id", F.col("v.name").alias("business_name"),
+        F.col("v.stars").alias("stated_stars"), "v.is_open", "v.valid_from_batch")
+
+
 # ---------------------------------------------------------------- stored state for jobs
 
 def _split(df: DataFrame, batch: int):
@@ -290,6 +306,12 @@ def user_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_user_keys(stored, latest)
 
 
+def review_business_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reviews with the business record that was valid when they were delivered."""
+    reviews = current_reviews(read_feed(spark, data_dir, "review_feed"), ["business_id"])
+    return business_as_of(reviews, business_history_table(spark, data_dir))
+
+
 def business_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute history of every business as delivery validity ranges, written as a table."""
     hist = business_history(read_feed(spark, data_dir, "business_feed"))

@@ -13,6 +13,8 @@ Design rules that keep these reports fast at any size:
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -250,6 +252,42 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_reviewers(current_reviews(r, ["business_id", "user_id"]))
 
 
+# ---------------------------------------------------------------- overview cube
+
+CUBE_COLUMNS = ("state", "category_name", "year")
+
+
+def overview_cube(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Reviews, businesses, reviewers and mean stars for every subset of state, category and year.
+
+    Subsets without the category are computed before reviews are repeated for
+    each category of their business, so every review counts once there.
+    """
+    names = category_tokens(businesses).groupBy("business_id").agg(F.collect_set("category_name").alias("names"))
+    places = businesses.select("business_id", "state").join(names, "business_id", "left")
+    rows = lookup(reviews.withColumn("year", F.year(parse_time("date"))), places, "business_id")
+    by_category = rows.withColumn("category_name", F.explode_outer("names"))
+    return _subtotals(rows, ("state", "year")).unionByName(_subtotals(by_category, CUBE_COLUMNS, "category_name"))
+
+
+def _subtotals(rows: DataFrame, columns: tuple[str, ...], always: str | None = None) -> DataFrame:
+    """One row per combination of each subset of ``columns`` that has the column ``always``."""
+    subsets = [s for n in range(len(columns) + 1) for s in combinations(columns, n) if always is None or always in s]
+    grouped = rows.groupingSets([[F.col(c) for c in s] for s in subsets], *columns).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns]).alias("grouped_by"),
+        F.count(F.lit(1)).alias("reviews"), F.count_distinct("business_id").alias("businesses"),
+        F.count_distinct("user_id").alias("reviewers"), F.avg("stars").alias("avg_stars"))
+    named = [F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in CUBE_COLUMNS]
+    return grouped.select("grouped_by", *named, "reviews", "businesses", "reviewers", "avg_stars")
+
+
+def business_overview_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review figures by state, category and year with every subtotal."""
+    b, r = _feeds(spark, data_dir, "business_feed", "review_feed")
+    return overview_cube(current_reviews(r, ["business_id", "user_id", "stars", "date"]),
+                         current_businesses(b, ["state", "categories"]))
+
+
 # ---------------------------------------------------------------- duplicates
 
 _EDGE_BLANKS = r"^\s+|\s+$"

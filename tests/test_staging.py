@@ -100,3 +100,9 @@ def test_integers_are_cut_and_range_failures_are_not_conversion_failures(spark):
     assert (row.useful, row.funny) == (2, -2)
     assert {r.line_id: r.reason for r in raw.quarantine(df).collect()} == {1: "bad_value", 2: "bad_value"}
     assert sorted((r.line_id, r.column_name) for r in raw.conversion_failures(df).collect()) == [(2, "stars"), (2, "useful")]
+
+
+def test_a_failing_compliment_counter_is_reported(spark):
+    """A made-up user line whose counter is no number."""
+    df = lines(spark, [("user", "u", '{"user_id": "u1", "compliment_hot": "lots", "compliment_cute": null, "fans": 2}')])
+    assert [(r.column_name, r.raw_value) for r in raw.conversion_failures(df).collect()] == [("compliment_hot", '"lots"')]
