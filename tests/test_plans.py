@@ -23,7 +23,7 @@ def test_projection_and_filters_reach_the_scan(spark, sf001):
     from starhouse.plans.sampling import first_lines
     from starhouse.sources.feeds import read_feed
 
-    df = first_lines(read_feed(spark, sf001, "feed_lines"), "review").select("line_id")
+    df = first_lines(read_feed(spark, sf001, "feed_lines"), "review", 10).select("line_id")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(feed), EqualTo(feed,review)" in text
     assert "ReadSchema: struct<line_id:bigint,feed:string,file_name:string,line_no:bigint>" in text
