@@ -22,6 +22,7 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starhouse.llm.bin_completion import Packing, pack_lengths
 from starhouse.llm.texts import packed_row, read, text_blocks, unpacked
@@ -43,23 +44,42 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=2)
+def slow_encoding(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, ranks_path: str, tokenizer_path: str) -> np.ndarray:
+    """The token ids of a whole text.
+
+    ``tiktoken`` gives up on about a million blanks in a row; ``tokenizers``, six times slower, encodes such a text.
+    """
+    try:
+        return encoding(ranks_path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(slow_encoding(tokenizer_path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def tokenised_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, piece, start, length, ids): each document's token ids and the end mark, in pieces of up to ``capacity``.
 
+    ``vocabulary_path`` is a rank file ``NAME.tiktoken`` with the same vocabulary as ``NAME.json`` beside it.
     All pieces of a cut document are full but the first.  ``ids`` are little-endian 32-bit numbers.
     A NULL or empty text is the end mark alone.  Repeated rows are pieces of their own; other columns are not read.
     """
-    docs.sparkSession.sparkContext.addFile(vocabulary_path)
-    name = os.path.basename(vocabulary_path)
+    paths = vocabulary_path, vocabulary_path.removesuffix(".tiktoken") + ".json"
+    for path in paths:
+        docs.sparkSession.sparkContext.addFile(path)
+    ranks, tokenizer = map(os.path.basename, paths)
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(SparkFiles.get(name)).encode_to_numpy
+        files = SparkFiles.get(ranks), SparkFiles.get(tokenizer)
         for block in text_blocks(batches):
             owner, piece, start, length, ids = [], [], [], [], []
             for row, text in enumerate(block.column("text").to_pylist()):
-                tokens = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
+                tokens = np.append(token_ids(text or "", *files), end_id).astype("<u4")
                 first = len(tokens) % capacity or capacity
                 bounds = [0, *range(first, len(tokens) + 1, capacity)]
                 for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):

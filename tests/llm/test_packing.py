@@ -104,3 +104,13 @@ def test_documents_are_packed(spark, sf001):
     assert len({r["doc_id"] for r in rows}) == spark.read.parquet(f"{sf001}/documents.parquet").count()
     assert len({r["sequence_id"] for r in rows}) <= 1.02 * sum(r["length"] for r in rows) / 1024 + 1
     assert any(r["ids_crc32"] == zlib.crc32(np.array([2], "<u4").tobytes()) or r["length"] > 1 for r in rows)
+
+
+def test_texts_with_very_long_runs_of_blanks_are_encoded_whole():
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks = os.path.join(folder, packing.VOCABULARY)
+    whole = os.path.join(folder, "byte_bpe_50k.json")
+    text = "a" + " " * 1_500_000 + "\n\n b <|endoftext|>"
+    ids = packing.token_ids(text, ranks, whole)
+    assert ids.tolist() == Tokenizer.from_file(whole).encode(text, add_special_tokens=False).ids
+    assert packing.token_ids("a  b", ranks, whole).dtype == ids.dtype
