@@ -1,9 +1,9 @@
-"""Warehouse namespaces and empty tables in the Spark catalog.
+"""Warehouse namespaces and tables in the Spark catalog.
 
 ``warehouse_init`` creates the ``stg`` and ``dw`` databases and every staging
 and warehouse table that is missing, as Parquet tables at fixed locations
 under a root folder.  Existing tables, and the rows in them, are left alone, so
-it can run before every load.
+it can run before every load.  ``publish`` points tables at newly written files.
 """
 
 from __future__ import annotations
@@ -32,11 +32,15 @@ WAREHOUSE_DDL = {
 }
 
 
+QUARANTINE_DDL = "line_id BIGINT, feed STRING, file_name STRING, line_no BIGINT, reason STRING"
+
+
 def staging_ddl() -> dict[str, str]:
-    return {
+    tables = {
         STAGING_TABLES[feed]: ", ".join(f"{f.column} {f.spark_type.upper()}" for f in fields)
         for feed, fields in FEED_MAPPINGS.items()
     }
+    return tables | {"staging_quarantine": QUARANTINE_DDL}
 
 
 def warehouse_init(spark: SparkSession, root: str) -> list[str]:
@@ -51,3 +55,32 @@ def warehouse_init(spark: SparkSession, root: str) -> list[str]:
             )
             created.append(f"{db}.{name}")
     return created
+
+
+def location(spark: SparkSession, table: str) -> str:
+    """The folder a catalog table reads now."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
+def publish(spark: SparkSession, folders: dict[str, str]) -> None:
+    """Let each named table read its new folder; the files of earlier versions stay as they are.
+
+    Call it once all new files are written: only the tables' locations change
+    here.  If one cannot be changed, those changed before it are set back.
+    """
+    earlier = {table: location(spark, table) for table in folders}
+    done = []
+    try:
+        for table, folder in folders.items():
+            done.append(table)
+            _set_location(spark, table, folder)
+    except Exception:
+        for table in done:
+            _set_location(spark, table, earlier[table])
+        raise
+
+
+def _set_location(spark: SparkSession, table: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.columns import code_points, day_key, hour_key, parse_time, round_to_int
 from starhouse.operators.keys import dense_keys
+from starhouse.operators.latest import latest_per_key
 from starhouse.operators.lookup import lookup
 from starhouse.sources.feeds import read_feed
 
@@ -76,24 +77,31 @@ def hours_outside_calendar(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     return lookup(keys, calendar.select("time_key"), "time_key", "left_anti")
 
 
-def fact_review(reviews: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
-    """One row per current review with user, business and day keys and measures."""
-    ts = parse_time("date")
-    base = reviews.select(
-        "review_id", "user_id", "business_id",
-        in_calendar_day_key(ts).alias("time_key"),
+REVIEW_MEASURES = ["time_key", "stars", "useful", "funny", "cool", "text_length"]
+
+
+def review_measures(reviews: DataFrame) -> DataFrame:
+    """Ids, delivery, day key and measures of each delivered review; of the text only its length."""
+    return reviews.select(
+        "review_id", "batch_id", "user_id", "business_id",
+        in_calendar_day_key(parse_time("date")).alias("time_key"),
         round_to_int("stars").alias("stars"),
         F.col("useful").cast("int").alias("useful"),
         F.col("funny").cast("int").alias("funny"),
         F.col("cool").cast("int").alias("cool"),
         code_points("text").alias("text_length"),
     )
-    with_user = lookup(base, users.select("user_id", "user_key"), "user_id")
+
+
+def fact_review(reviews: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """One row per review, from its latest delivery, with user, business and day keys and measures.
+
+    Texts are measured before the latest delivery is picked, so they are never shuffled.
+    """
+    current = latest_per_key(review_measures(reviews), ["review_id"])
+    with_user = lookup(current, users.select("user_id", "user_key"), "user_id")
     with_business = lookup(with_user, businesses.select("business_id", "business_key"), "business_id")
-    rows = with_business.select(
-        "review_id", "user_key", "business_key", "time_key", "stars", "useful", "funny", "cool",
-        "text_length",
-    )
+    rows = with_business.select("review_id", "user_key", "business_key", *REVIEW_MEASURES)
     return dense_keys(rows, ["review_id"], "review_key")
 
 
@@ -153,7 +161,6 @@ def conform_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 def _expected_sql():
-    from starhouse.plans.current import CURRENT_REVIEW_SQL
     from starhouse.plans.dimensions import DIM_BUSINESS_SQL, DIM_USER_SQL
 
     valid = (
@@ -171,14 +178,20 @@ SELECT business_id,
 FROM (SELECT business_id, unnest(string_split(date, ',')) AS piece FROM checkin_feed
       WHERE date IS NOT NULL)
 """
+    review_measures_sql = f"""
+SELECT review_id, batch_id, user_id, business_id,
+       {day_key_sql.format(t=valid.format(c='date'))} AS time_key,
+       {round_int.format(c='stars')} AS stars,
+       CAST(useful AS INTEGER) AS useful, CAST(funny AS INTEGER) AS funny,
+       CAST(cool AS INTEGER) AS cool, CAST(length(text) AS INTEGER) AS text_length
+FROM review_feed
+"""
+    latest = ", ".join(f"{c} DESC NULLS LAST" for c in ["batch_id", "user_id", "business_id", *REVIEW_MEASURES])
     fact_review_sql = f"""
-WITH r AS ({CURRENT_REVIEW_SQL}), u AS ({DIM_USER_SQL}), b AS ({DIM_BUSINESS_SQL}),
+WITH m AS ({review_measures_sql}), u AS ({DIM_USER_SQL}), b AS ({DIM_BUSINESS_SQL}),
+r AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY {latest}) = 1),
 x AS (
-  SELECT r.review_id, u.user_key, b.business_key,
-         {day_key_sql.format(t=valid.format(c='r.date'))} AS time_key,
-         {round_int.format(c='r.stars')} AS stars,
-         CAST(r.useful AS INTEGER) AS useful, CAST(r.funny AS INTEGER) AS funny,
-         CAST(r.cool AS INTEGER) AS cool, CAST(length(r.text) AS INTEGER) AS text_length
+  SELECT r.review_id, u.user_key, b.business_key, r.time_key, r.stars, r.useful, r.funny, r.cool, r.text_length
   FROM r LEFT JOIN u ON r.user_id = u.user_id LEFT JOIN b ON r.business_id = b.business_id)
 SELECT CAST(row_number() OVER (ORDER BY review_id) AS BIGINT) AS review_key, * FROM x
 """
@@ -214,11 +227,12 @@ SELECT CAST(NULL AS BIGINT) AS review_key, review_id, CAST(NULL AS BIGINT) AS us
        CAST({valid.format(c='date')} AS DATE) AS review_date
 FROM review_feed
 """
-    return checkin_events_sql, fact_review_sql, fact_tip_sql, fact_checkin_sql, conform_sql
+    return checkin_events_sql, review_measures_sql, fact_review_sql, fact_tip_sql, fact_checkin_sql, conform_sql
 
 
 (
     CHECKIN_EVENTS_SQL,
+    REVIEW_MEASURES_SQL,
     FACT_REVIEW_SQL,
     FACT_TIP_SQL,
     FACT_CHECKIN_SQL,

@@ -22,7 +22,6 @@ from starhouse.plans.current import (
     BUSINESS_DIM_COLUMNS,
     USER_DIM_COLUMNS,
     current_businesses,
-    current_reviews,
     current_users,
 )
 from starhouse.sources.feeds import read_feed
@@ -120,7 +119,9 @@ def build_warehouse(
     w = WarehouseWriter(spark, folder)
     out: dict[str, DataFrame] = {}
     if need_business:
-        current = current_businesses(feeds["business_feed"], BUSINESS_DIM_COLUMNS)
+        # Four tables start from the current businesses, so these are picked once.
+        current = write_table(current_businesses(feeds["business_feed"], BUSINESS_DIM_COLUMNS),
+                              run_folder(spark, "current_businesses"))
         out["dim_location"] = w.write("dim_location", dims.dim_location(current))
         if wanted - {"dim_location"}:
             out["dim_business"] = w.write(
@@ -139,8 +140,7 @@ def build_warehouse(
     if need_user:
         out["dim_user"] = w.write("dim_user", dims.dim_user(current_users(feeds["user_feed"], USER_DIM_COLUMNS)))
     if "fact_review" in wanted:
-        reviews = current_reviews(feeds["review_feed"])
-        w.write("fact_review", facts.fact_review(reviews, out["dim_user"], out["dim_business"]))
+        w.write("fact_review", facts.fact_review(feeds["review_feed"], out["dim_user"], out["dim_business"]))
     if "fact_tip" in wanted:
         w.write("fact_tip", facts.fact_tip(feeds["tip_feed"], out["dim_user"], out["dim_business"]))
     if "fact_checkin" in wanted:

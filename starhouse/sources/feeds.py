@@ -1,4 +1,4 @@
-"""The five typed delivery feeds and the raw line feed.
+"""The five typed delivery feeds and the raw lines of feeds and master data.
 
 Each feed is one Parquet table in a data folder, named ``<feed>.parquet``.  The
 readers pin the schema, so a drifted file fails at once instead of producing
@@ -12,6 +12,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LINE_SCHEMA = (
+    "line_id bigint, feed string, file_name string, line_no bigint, "
+    "received_at timestamp_ntz, line string"
+)
+
 FEED_SCHEMAS = {
     "business_feed": (
         "business_id string, name string, address string, city string, state string, "
@@ -37,10 +42,8 @@ FEED_SCHEMAS = {
         "date string, batch_id int"
     ),
     "checkin_feed": "business_id string, date string, batch_id int",
-    "feed_lines": (
-        "line_id bigint, feed string, file_name string, line_no bigint, "
-        "received_at timestamp_ntz, line string"
-    ),
+    "feed_lines": _LINE_SCHEMA,
+    "master_lines": _LINE_SCHEMA,
 }
 
 FEEDS = ("business_feed", "user_feed", "review_feed", "tip_feed", "checkin_feed")

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = (
-    "business_feed", "user_feed", "review_feed", "tip_feed", "checkin_feed", "feed_lines",
+    "business_feed", "user_feed", "review_feed", "tip_feed", "checkin_feed", "feed_lines", "master_lines",
 )
 
 
