@@ -1,18 +1,22 @@
-"""Toxic severity of texts by cumulative-link ordinal regression on sparse word features.
+"""Toxic severity of texts by cumulative-link ordinal regression on the words and word beginnings in them.
 
-One weighted sum of word features is compared with ordered thresholds: the chance
+One weighted sum of features is compared with ordered thresholds: the chance
 that a text's grade exceeds k is the logistic function of sum minus threshold k.
 All thresholds share the weights, so scarce severe examples profit from milder ones.
 
-Features are the words whose frequency differs clearly between toxic and other
-labelled texts: for each, whether it occurs and how large a share of words it is.
+Features are how large a share of a text's words is a certain word or begins like
+it.  Beginnings join the inflected and compound forms of a stem, each of which is too
+rare to learn from.  Each feature counts by how clearly it differs between toxic
+and other labelled texts, and the ridge penalty weighs them all together.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -21,26 +25,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.labels import SAMPLE_ROWS, labelled_sample
-from starhouse.llm.texts import WORD_BYTES, encoded, read, starts_of, text_blocks
+from starhouse.llm.texts import WORD_BYTES, encoded, read, text_blocks
 from starhouse.storage import run_folder, write_table
 
 GRADES = 3
-LEAST_DEVIATIONS = 6.0
 LEAST_TEXTS = 5
+WIDTH = 1 << 18
+BEGINNINGS = range(3, 9)
+STEPS = 150
+RIDGE = 3e-5
+BLOCK = 1 << 20
 
 
 @dataclass
 class Severity:
-    """``weights`` of presence and share of each word of ``columns``; ``thresholds`` in ascending order."""
+    """``weights`` of all features; ``thresholds`` in ascending order."""
 
-    columns: dict[bytes, int]
     weights: np.ndarray
     thresholds: np.ndarray
 
     def exceeds(self, texts: list[bytes]) -> np.ndarray:
         """For each text the chance that its grade exceeds 0, 1 and so on."""
-        rows, columns, values = sparse_features(texts, self.columns)
-        total = np.bincount(rows, values * self.weights[columns], len(texts))
+        total = np.zeros(len(texts))
+        for row, text in enumerate(texts):
+            columns, values = text_features(text)
+            total[row] = values @ self.weights[columns]
         return logistic(total[:, None] - self.thresholds)
 
 
@@ -48,47 +57,42 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def sparse_features(texts: list[bytes], columns: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, column, value) of each feature that is not zero: a word's presence, then its share of words."""
-    rows, at, values = [], [], []
-    for row, text in enumerate(texts):
-        words = text.translate(WORD_BYTES).split()
-        for word, n in Counter(w for w in words if w in columns).items():
-            rows += [row, row]
-            at += [2 * columns[word], 2 * columns[word] + 1]
-            values += [1.0, float(np.log1p(100 * n / len(words)))]
-    return np.array(rows, np.int64), np.array(at, np.int64), np.array(values)
+@lru_cache(maxsize=1 << 16)
+def word_columns(word: bytes) -> tuple[int, ...]:
+    """Hashed columns of a word's beginnings and, marked by a space, of the whole word."""
+    letters = word.decode("utf-8", "replace")
+    parts = [letters[:n].encode() for n in BEGINNINGS if n <= len(letters)]
+    return tuple(crc32(part) % WIDTH for part in [*parts, word + b" "])
 
 
-def telling_words(sample: DataFrame, least_deviations: float = LEAST_DEVIATIONS) -> list[tuple[bytes, bool]]:
-    """Words whose share of texts differs between labels by many standard deviations; whether toxic texts have more."""
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            sets = [set(t.translate(WORD_BYTES).split()) for t in encoded(block)]
-            labels = np.repeat(block.column("label").to_numpy(), np.fromiter(map(len, sets), np.int64, len(sets)))
-            words = pa.array([w for s in sets for w in s], pa.binary())
-            yield pa.RecordBatch.from_arrays([words, pa.array(labels, pa.int32())], names=["word", "label"])
-
-    totals = {r["toxic"]: r["count"] for r in sample.groupBy((F.col("label") > 0).alias("toxic")).count().collect()}
-    toxic, other = totals.get(True, 0), totals.get(False, 0)
-    if not toxic or not other:
-        return []
-    counts = sample.mapInArrow(distinct, "word binary, label int").groupBy("word").agg(
-        F.count_if(F.col("label") > 0).alias("a"), F.count_if(F.col("label") <= 0).alias("b"))
-    share = (F.col("a") + F.col("b")) / (toxic + other)
-    deviation = (F.col("a") / toxic - F.col("b") / other) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / other))
-    telling = counts.where((F.col("a") + F.col("b") >= LEAST_TEXTS) & (share < 1) & (F.abs(deviation) >= least_deviations))
-    return sorted((bytes(r["word"]), r["toxic"]) for r in telling.select("word", (deviation > 0).alias("toxic")).collect())
-
-
-def graded(texts: list[bytes], toxic: np.ndarray, words: list[tuple[bytes, bool]], grades: int) -> np.ndarray:
-    """Grades from 0 for labels that only tell toxic from other: toxic texts by their share of toxic words, in equal groups."""
-    marked = {w for w, more in words if more}
-    split = [t.translate(WORD_BYTES).split() for t in texts]
-    share = np.array([sum(w in marked for w in ws) / max(len(ws), 1) for ws in split])
-    found = share[(toxic > 0) & (share > 0)]
-    steps = np.quantile(found, np.arange(1, grades) / grades) if len(found) else np.zeros(grades - 1)
-    return np.where(toxic > 0, 1 + np.searchsorted(steps, share), 0)
+def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(column, value) of each feature that is not zero."""
+    words = text.decode("utf-8", "replace").lower().encode().translate(WORD_BYTES).split()
+    columns, n = np.unique(np.fromiter(chain.from_iterable(map(word_columns, words)), np.int32), return_counts=True)
+    return columns, np.log1p(100 * n / max(len(words), 1)).astype(np.float32)
+
+
+def deviations(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """By how many standard deviations each feature's mean is higher in toxic texts; 0 if too few texts have it."""
+    n, n_toxic = len(toxic), int(toxic.sum())
+    if n_toxic in (0, n):
+        return np.zeros(WIDTH)
+    texts, total, squares, in_toxic = np.zeros((4, WIDTH))
+    for at in range(0, len(values), BLOCK):
+        column, value = columns[at:at + BLOCK], values[at:at + BLOCK].astype(float)
+        texts += np.bincount(column, minlength=WIDTH)
+        total += np.bincount(column, value, WIDTH)
+        squares += np.bincount(column, value**2, WIDTH)
+        in_toxic += np.bincount(column, value * toxic[rows[at:at + BLOCK]], WIDTH)
+    variance = np.maximum(squares / n - (total / n) ** 2, 0) + 0.5 / n
+    difference = in_toxic / n_toxic - (total - in_toxic) / (n - n_toxic)
+    return np.where(texts >= LEAST_TEXTS, difference / np.sqrt(variance * (1 / n_toxic + 1 / (n - n_toxic))), 0)
+
+
+def graded(evidence: np.ndarray, toxic: np.ndarray, grades: int) -> np.ndarray:
+    """Grades from 0 for labels that only tell toxic from other: toxic texts by their evidence, in equal groups."""
+    steps = np.quantile(evidence[toxic], np.arange(1, grades) / grades)
+    return np.where(toxic, 1 + np.searchsorted(steps, evidence), 0)
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade: np.ndarray, width: int, grades: int,
@@ -98,13 +102,14 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
     Thresholds are the first one plus exponentials, so they stay in order.
     """
     n = len(grade)
+    blocks = [slice(at, at + BLOCK) for at in range(0, len(values), BLOCK)]
     above = [(np.sum(grade > k) + 1) / (n + grades + 1) for k in range(grades)]
     first = np.array([np.log((1 - p) / p) for p in above])
     theta = np.concatenate((np.zeros(width), first[:1], np.log(np.maximum(np.diff(first), 1e-3))))
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1 if n else 1):
         thresholds = np.cumsum(np.concatenate((theta[width:width + 1], np.exp(theta[width + 1:]))))
-        total = np.bincount(rows, values * theta[columns], n)
+        total = sum((np.bincount(rows[b], values[b] * theta[columns[b]], n) for b in blocks), np.zeros(n))
         chance = np.concatenate((np.ones((n, 1)), logistic(total[:, None] - thresholds), np.zeros((n, 1))), axis=1)
         own = np.arange(n)
         upper, lower = chance[own, grade], chance[own, grade + 1]
@@ -112,7 +117,8 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
         up, down = upper * (1 - upper) / odds, lower * (1 - lower) / odds
         by_threshold = np.bincount(grade, up, grades + 1)[1:] - np.bincount(grade, down, grades + 1)[:-1]
         later = np.cumsum(by_threshold[::-1])[::-1]
-        slope = np.concatenate((np.bincount(columns, values * (down - up)[rows], width) + ridge * n * theta[:width],
+        by_weight = sum((np.bincount(columns[b], values[b] * (down - up)[rows[b]], width) for b in blocks), ridge * n * theta[:width])
+        slope = np.concatenate((by_weight,
                                 later[:1], later[1:] * np.exp(theta[width + 1:]))) / n
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         theta -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -124,32 +130,44 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", g
     """A severity model from at most ``max_rows`` labelled documents.
 
     A label above 1 anywhere means that labels are grades from 0 to ``grades`` themselves; labels of
-    0 and 1 are made grades by how much of a toxic text is toxic words.  Without toxic labels, or
-    with nothing else, no text is found toxic.  The driver gets the sampled texts' telling words only.
+    0 and 1 are made grades by how much in a toxic text is typical of toxic ones.  Without toxic
+    labels, or with nothing else, no text is found toxic.  The driver gets the sampled texts' features only.
     """
     sample = write_table(labelled_sample(docs, labels, label_col, max_rows), run_folder(docs.sparkSession, "toxicity"))
-    words = telling_words(sample)
-    if not words:
-        return Severity({}, np.zeros(0), np.full(grades, 50.0))
-    columns = {w: i for i, (w, _) in enumerate(words)}
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            # Of words that tell nothing only the number counts: each becomes a byte that is in no text.
-            texts = [b" ".join(w if w in columns else b"\xff" for w in t.translate(WORD_BYTES).split()) for t in encoded(block)]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), block.column("label")], names=["text", "label"])
-
-    found = sorted((bytes(r["text"]), r["label"]) for r in sample.mapInArrow(reduce, "text binary, label int").collect())
-    texts, label = [t for t, _ in found], np.array([y for _, y in found], dtype=np.int64)
-    grade = np.clip(label, 0, grades) if label.max() > 1 else graded(texts, label, words, grades)
-    weights, thresholds = fit_ordinal(*sparse_features(texts, columns), grade, 2 * len(columns), grades)
-    return Severity(columns, weights, thresholds)
+            found = [text_features(t) for t in encoded(block)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([c.tobytes() for c, _ in found], pa.binary()), pa.array([v.tobytes() for _, v in found], pa.binary()),
+                 block.column("label")], names=["columns", "values", "label"])
+
+    # In a fixed order, as sums of floating-point numbers depend on it.
+    found = sample.mapInArrow(reduce, "columns binary, values binary, label int").toArrow()
+    found = sorted(zip(*(found.column(c).to_pylist() for c in ("label", "columns", "values")), strict=True))
+    label = np.array([y for y, _, _ in found], np.int64)
+    rows = np.repeat(np.arange(len(found), dtype=np.int32), np.array([len(c) // 4 for _, c, _ in found], np.int64))
+    columns = np.concatenate([np.frombuffer(c, np.int32) for _, c, _ in found] or [np.zeros(0, np.int32)])
+    values = np.concatenate([np.frombuffer(v, np.float32) for _, _, v in found] or [np.zeros(0, np.float32)])
+    del found
+    deviation = deviations(rows, columns, values, label > 0)
+    if not deviation.any():
+        return Severity(np.zeros(WIDTH), np.full(grades, 50.0))
+    scale, sign = (np.abs(deviation) / np.abs(deviation).max()).astype(np.float32), np.sign(deviation)
+    evidence = np.zeros(len(label))
+    for at in range(0, len(values), BLOCK):
+        block = slice(at, at + BLOCK)
+        values[block] *= scale[columns[block]]
+        evidence += np.bincount(rows[block], values[block] * sign[columns[block]], len(label))
+    grade = np.clip(label, 0, grades) if label.max() > 1 else graded(evidence, label > 0, grades)
+    weights, thresholds = fit_ordinal(rows, columns, values, grade, WIDTH, grades, STEPS, ridge=RIDGE)
+    return Severity(weights * scale, thresholds)
 
 
 def score_severity(docs: DataFrame, model: Severity, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, severity, toxic_chance, toxic) of every row: expected grade, chance of any toxic grade, and if it is over half.
 
-    A NULL or empty text has no telling words and the lowest severity of all plain texts.
+    A NULL or empty text has no features; its severity follows from the thresholds alone.
     Repeated rows each get a row; other columns are not read.
     """
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))

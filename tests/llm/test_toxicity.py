@@ -48,3 +48,16 @@ def test_held_out_documents_are_judged_as_labelled(spark, data_root):
     # About a third of the toxic labels are on texts without any rude word.
     assert found.loc[found["toxic"] == 1, "found"].mean() > 0.55
     assert found["severity"].between(0, toxicity.GRADES).all()
+
+
+def test_toxic_documents_are_found_in_every_language(spark, data_root):
+    """Few labels: each inflected form of a toxic stem is in a handful of them at most."""
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    few = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = toxicity.fit_severity(few, spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"))
+    held_out = docs.join(few.select("text"), "text", "left_anti")
+    found = toxicity.score_severity(held_out, model).withColumnRenamed("toxic", "found").join(docs.select("doc_id", "lang"), "doc_id")
+    found = found.join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id").toPandas()
+    assert found.loc[found["found"], "toxic"].mean() > 0.95
+    recall = found[found["toxic"] == 1].groupby("lang")["found"].mean()
+    assert len(recall) == 4 and recall.min() > 0.5, recall
