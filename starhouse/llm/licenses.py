@@ -1,10 +1,10 @@
-"""Licence notices in texts, ranked by conditional compression and confirmed by their wording.
+"""Licence notices in texts, found by conditional compression and confirmed by their wording.
 
 A text that repeats a notice compresses far better when the compressor already
 knows the notice.  Around each word that hints at a licence, the text is
-compressed alone and with every known notice as a raw dictionary.  Notices are
-ranked by how much smaller they make it; the best ones are then compared word by
-word, and the one with the fewest differences is the result if they are few.
+compressed alone and with every known notice as a raw dictionary.  Notices that
+make it much smaller are then compared word by word, and the one with the fewest
+differences is the result if they are few and none of them tells licences apart.
 """
 
 from __future__ import annotations
@@ -25,9 +25,13 @@ from starhouse.llm.texts import read, text_blocks
 HINTS = re.compile(r"licen[sc]e|copyright|permission (?:is hereby|to use)|redistribution and use", re.IGNORECASE)
 WORD = re.compile(r"\w+")
 LEAST_REDUCTION = 0.3
-COMPARED = 4
 MOST_DIFFERENT = 0.15
 LEVEL = 3
+# A notice without one of these words, or with one more, belongs to another licence; so does another version number.
+TELLING = frozenset(("mit apache gnu lesser library affero mozilla bsd nc nd sa noncommercial commercial noderivatives noderivs "
+                     "derivatives derivs sharealike alike endorse promote advertising appear").split())
+VERSIONED = re.compile(r"-\d+\.\d+$")
+VERSION = re.compile(r"v?[1-9]\d*")
 
 
 class Notice(NamedTuple):
@@ -69,22 +73,28 @@ def find_notices(text: str) -> list[Notice]:
     for hint in HINTS.finditer(text):
         if hint.start() < done:
             continue
-        ranked = []
+        good = []
         for template in templates():
             first = max(done, hint.start() - template.hint)
             block = text[first:first + template.size].lower().encode()
             reduction = 1 - len(template.compressor.compress(block)) / len(plain.compress(block))
             if reduction >= LEAST_REDUCTION:
-                ranked.append((reduction, template))
-        ranked.sort(key=lambda pair: -pair[0])
-        notices = [compare(text, done, hint.start(), template, reduction) for reduction, template in ranked[:COMPARED]]
-        good = [(share, -size, notice) for share, size, notice in notices if share <= MOST_DIFFERENT]
+                share, size, notice = compare(text, done, hint.start(), template, reduction)
+                if share <= MOST_DIFFERENT and not is_other_license(notice):
+                    good.append((share, -size, notice))
         if good:
             found.append(min(good, key=lambda x: x[:2])[2])
             done = found[-1].end
     return found
 
 
+def is_other_license(notice: Notice) -> bool:
+    """Whether a differing word is one that tells licences or their versions apart."""
+    differing = [*notice.missing_words, *notice.added_words]
+    versioned = VERSIONED.search(notice.license)
+    return any(w in TELLING or (versioned and VERSION.fullmatch(w)) for w in differing)
+
+
 def compare(text: str, done: int, hint: int, template: Template, reduction: float) -> tuple[float, int, Notice]:
     """The share of words that differ, the notice's number of words, and the notice as it stands in ``text``."""
     first = max(done, hint - 2 * template.hint - 20)

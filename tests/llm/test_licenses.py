@@ -19,6 +19,21 @@ def test_changed_wording_is_told_and_mere_hints_are_left():
     assert licenses.find_notices("She lost her driving licence, and the copyright of the song. " + PROSE) == []
 
 
+def test_sibling_licences_are_told_apart():
+    header = NOTICES["GPL-3.0"][1]
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        header.replace("GNU", "GNU Affero"): ["AGPL-3.0"],
+        header.replace("GNU", "GNU Lesser"): ["LGPL-3.0"],
+        header.replace("version 3", "version 7"): [],
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND-4.0"],
+        NOTICES["BSD-2-Clause"][0].replace("holders", "owners"): ["BSD-2-Clause"],
+        NOTICES["BSD-3-Clause"][2].replace("the copyright holder nor", "Some Body nor"): ["BSD-3-Clause"],
+    }
+    for text, names in texts.items():
+        assert [n.license for n in licenses.find_notices(PROSE + text + "\n" + PROSE)] == names, text
+
+
 def test_two_notices_in_one_text():
     text = PROSE.join(["", NOTICES["GPL-3.0"][0] + "\n", NOTICES["CC-BY-4.0"][0] + "\n", ""])
     assert [n.license for n in licenses.find_notices(text)] == ["GPL-3.0", "CC-BY-4.0"]
