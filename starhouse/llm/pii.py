@@ -29,8 +29,8 @@ DATE = r"(?<![\p{L}\p{N}/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}
 ADDRESS = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 CARD = r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3})(?![\p{L}\p{N}])"
 PHONE = (r"(?<![\p{L}\p{N}+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5})(?!\d)")
-SECRET = r"(?<=(?:token|secret|key|password)\s{0,2}[=:]\s{0,2}[\"']?)[0-9a-f]{32,64}(?![\p{L}\p{N}])"
-NUMBERS = rf"(?=\d)(?:{DATE}|{ADDRESS}|{CARD})|(?=[+(]\d){PHONE}|(?=[0-9a-f]{{32}}){SECRET}"
+SECRET = r"(?<=(?i:token|secret|key|password)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])"
+NUMBERS = rf"(?=\d)(?:{DATE}|{ADDRESS}|{CARD})|(?=[+(]\d){PHONE}|(?=[0-9a-fA-F]{{32}}){SECRET}"
 PERSONAL = rf"{EMAIL}|{NUMBERS}"
 
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -114,6 +114,12 @@ def other_card(value: Column, key: str) -> Column:
         F.regexp_replace(moved, F.lit(r"(\d{4})(?=\d)"), F.concat(F.lit("$1"), between)))
 
 
+def other_secret(value: Column, key: str) -> Column:
+    """Other hex digits, the same ones whatever the case; upper case stays upper case, and mixed case becomes lower case."""
+    moved = permuted_text(F.lower(value), key, "secret", HEX_DIGITS)
+    return F.when((value == F.upper(value)) & (value != F.lower(value)), F.upper(moved)).otherwise(moved)
+
+
 def other_address(value: Column, key: str) -> Column:
     number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("bigint"), lambda n, part: n * 256 + part.cast("bigint"))
     moved = F.array(permuted_number(number, 1 << 16, 1 << 16, key, "address"))
@@ -141,7 +147,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(whole(r"\d{1,3}(?:\.\d{1,3}){3}"), F.when(octets_fit, other_address(value, key)).otherwise(value))
             .when(whole(r"[+(].*"), other_phone(value, key))
             .when(whole(r"[\d -]{13,19}"), F.when(has_check_digit(F.regexp_replace(value, "[ -]", "")), other_card(value, key)).otherwise(value))
-            .otherwise(permuted_text(value, key, "secret", HEX_DIGITS)))
+            .otherwise(other_secret(value, key)))
 
 
 def pseudonymise(docs: DataFrame, key: str = TRIAL_KEY, text_col: str = "text") -> DataFrame:

@@ -42,6 +42,16 @@ def test_values_keep_their_form_and_stay_linked(spark):
     assert other != out[2]
 
 
+def test_credentials_in_either_case_and_in_json(spark):
+    """Made-up credentials."""
+    secret = "9233a8ec04dbebab91ab85687d33eeaa"
+    texts = [f'token = "{secret}"', f'TOKEN = "{secret.upper()}"', f'{{"token": "{secret}"}}', f"Password: {secret.title()}"]
+    rows = pii.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["n_pseudonyms"] for r in rows] == [1] * 4
+    lower, upper, json, mixed = (re.search("[0-9a-fA-F]{32}", r["text"]).group() for r in rows)
+    assert lower == json == mixed != secret and upper == lower.upper()
+
+
 def test_numbers_and_texts_are_permuted(spark):
     numbers = spark.range(35).select(pii.permuted_number(F.col("id"), 5, 7, "k", "test").alias("n"))
     assert sorted(r["n"] for r in numbers.collect()) == list(range(35))
