@@ -29,8 +29,11 @@ DATE = r"(?<![\p{L}\p{N}/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}
 ADDRESS = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 CARD = r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3})(?![\p{L}\p{N}])"
 PHONE = (r"(?<![\p{L}\p{N}+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5})(?!\d)")
+# National numbers in groups: 415-555-0123, 020 7946 0958, 06 12 34 56 78 and 030 12345678.
+NATIONAL = (r"(?<![\p{L}\p{N}+.,/()-])(?:(?:1[ .-])?[2-9]\d{2}[ .-][2-9]\d{2}[ .-]\d{4}|0\d{2,4}[ .-]\d{3,4}[ .-]\d{3,4}"
+            r"|0\d(?:[ .-]\d{2}){4}|0\d{1,4}[ /-]\d{6,8})(?![\p{L}\p{N}])")
 SECRET = r"(?<=(?i:token|secret|key|password)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])"
-NUMBERS = rf"(?=\d)(?:{DATE}|{ADDRESS}|{CARD})|(?=[+(]\d){PHONE}|(?=[0-9a-fA-F]{{32}}){SECRET}"
+NUMBERS = rf"(?=\d)(?:{DATE}|{ADDRESS}|{CARD}|{NATIONAL})|(?=[+(]\d){PHONE}|(?=[0-9a-fA-F]{{32}}){SECRET}"
 PERSONAL = rf"{EMAIL}|{NUMBERS}"
 
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -145,7 +148,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(value.contains("@"), other_email(value, key))
             .when(whole(r"\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4}"), other_date(value, key))
             .when(whole(r"\d{1,3}(?:\.\d{1,3}){3}"), F.when(octets_fit, other_address(value, key)).otherwise(value))
-            .when(whole(r"[+(].*"), other_phone(value, key))
+            .when(whole(rf"[+(].*|{NATIONAL}"), other_phone(value, key))
             .when(whole(r"[\d -]{13,19}"), F.when(has_check_digit(F.regexp_replace(value, "[ -]", "")), other_card(value, key)).otherwise(value))
             .otherwise(other_secret(value, key)))
 
@@ -153,7 +156,8 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str = TRIAL_KEY, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced, and ``n_pseudonyms``, the number of replacements.
 
-    Found are e-mail addresses, telephone numbers, card numbers with a valid check digit, IPv4
+    Found are e-mail addresses, telephone numbers (with a country code, an area code in brackets, or
+    in groups as written within a country), card numbers with a valid check digit, IPv4
     addresses, full dates and hexadecimal credentials assigned to a name.  All other columns stay,
     but for an earlier ``n_pseudonyms``.  A NULL text stays NULL with none replaced.
     """

@@ -52,6 +52,16 @@ def test_credentials_in_either_case_and_in_json(spark):
     assert lower == json == mixed != secret and upper == lower.upper()
 
 
+def test_national_telephone_numbers(spark):
+    """Made-up numbers; the last text has none."""
+    texts = ["415-555-0123", "020 7946 0958", "06 12 34 56 78", "030 12345678", "1-415-555-0123",
+             "2001-02-30, 1980 1990 2000, 100 200 3000, 1.2.3.4.5 and 4952-9359-0025-3053"]
+    rows = pii.pseudonymise(spark.createDataFrame([(i, f"call {t}.") for i, t in enumerate(texts)], "doc_id long, text string"))
+    rows = rows.orderBy("doc_id").collect()
+    assert [r["n_pseudonyms"] for r in rows] == [1] * 5 + [0]
+    assert [form(r["text"]) for r in rows] == [form(f"call {t}.") for t in texts]
+
+
 def test_numbers_and_texts_are_permuted(spark):
     numbers = spark.range(35).select(pii.permuted_number(F.col("id"), 5, 7, "k", "test").alias("n"))
     assert sorted(r["n"] for r in numbers.collect()) == list(range(35))
