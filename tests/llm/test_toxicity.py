@@ -45,7 +45,6 @@ def test_held_out_documents_are_judged_as_labelled(spark, data_root):
     found = toxicity.score_severity(docs, model).withColumnRenamed("toxic", "found")
     found = found.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     assert found.loc[found["found"], "toxic"].mean() > 0.95
-    # About a third of the toxic labels are on texts without any rude word.
     assert found.loc[found["toxic"] == 1, "found"].mean() > 0.55
     assert found["severity"].between(0, toxicity.GRADES).all()
 
