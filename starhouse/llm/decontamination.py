@@ -1,7 +1,7 @@
 """Exact phrase and proximity search of benchmark items in training documents, over a positional index.
 
-The index is distributed by documents: each block of texts has, for every word
-of the benchmark, the sorted list of its positions in the block.  A phrase is
+The index is distributed by documents: each block of texts has, for every word,
+the sorted list of its positions in the block, whatever the benchmark.  A phrase is
 found as a search engine finds it: starting from its rarest word in the block,
 the lists are shifted by each word's offset and intersected.  A proximity match
 holds all words of a phrase, in any order, within a few more words.
@@ -10,8 +10,8 @@ Positions run on over a block's documents with a gap of one between them, so no
 phrase runs from one document into the next.  The index is written once and
 read back, so a lost executor costs a re-read; no text is shuffled.
 
-Benchmark items are taken in groups of a bounded size, each small enough to go
-to all executors; every group is one pass over all documents.
+Benchmark items are taken in groups of a bounded size, one at a time, each small enough
+to go to all executors; every group is one pass over the index.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +35,6 @@ GROUP_BYTES = 16_000_000
 PART_POSITIONS = 500_000
 SHIFT = 32
 
-# Words of a benchmark whose positions are indexed, about 100 bytes each on every executor.
-MAX_VOCABULARY = 5_000_000
-
 
 def phrases(words: list[bytes], size: int = PHRASE_WORDS) -> set[tuple[bytes, ...]]:
     """All runs of ``size`` words; all words as one phrase if there are fewer, but some."""
@@ -124,41 +120,32 @@ class Postings:
             yield possible[row[exact]], start[exact], possible[row[close]], document[close]
 
 
-def build_index(docs: DataFrame, vocabulary: set[bytes], id_col: str, text_col: str) -> DataFrame:
-    """One row per block of texts: its documents, and the positions of each word of ``vocabulary`` there.
+def build_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per block of texts: its documents, and the positions of each word there.
 
     ``bounds`` has the first position of each document and one past the last, ``n_words`` the words of each.
     """
-    spark = docs.sparkSession
-    codes = spark.sparkContext.broadcast({w: i for i, w in enumerate(sorted(vocabulary))})
-    size = len(vocabulary)
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, listed = codes.value.get, pa.array(list(codes.value), pa.binary())
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         for block in text_blocks(batches):
             split = [t.translate(WORD_BYTES).split() for t in encoded(block)]
             counts = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
-            total = int(counts.sum())
-            found = np.fromiter((c for ws in split for c in map(find, ws, repeat(-1))),
-                                dtype=np.min_scalar_type(-size - 1), count=total)
-            places = np.arange(total) + np.repeat(np.arange(len(counts)), counts)
-            known = found >= 0
-            order = np.argsort(found[known], kind="stable")
-            lengths = np.bincount(found[known], minlength=size)
-            there = np.flatnonzero(lengths)
-            positions = pa.ListArray.from_arrays(pa.array(starts_of(lengths[there]), pa.int32()),
-                                                 pa.array(places[known][order], pa.int32()))
+            numbers: dict[bytes, int] = {}
+            found = np.fromiter((numbers.setdefault(w, len(numbers)) for ws in split for w in ws), np.int32, int(counts.sum()))
+            places = np.arange(len(found)) + np.repeat(np.arange(len(counts)), counts)
+            positions = pa.ListArray.from_arrays(pa.array(starts_of(np.bincount(found, minlength=len(numbers))), pa.int32()),
+                                                 pa.array(places[np.argsort(found, kind="stable")], pa.int32()))
             yield pa.RecordBatch.from_arrays(
                 [one(block.column("id")), one(pa.array(counts, pa.int32())), one(pa.array(starts_of(counts + 1), pa.int32())),
-                 one(listed.take(pa.array(there))), one(positions)],
+                 one(pa.array(list(numbers), pa.binary())), one(positions)],
                 names=["ids", "n_words", "bounds", "words", "positions"])
 
     schema = f"ids array<{kind}>, n_words array<int>, bounds array<int>, words array<binary>, positions array<array<int>>"
     indexed = rows.mapInArrow(index, schema).withColumn("block", F.monotonically_increasing_id())
-    return write_table(indexed, run_folder(spark, "word-index"))
+    return write_table(indexed, run_folder(docs.sparkSession, "word-index"))
 
 
 def search(index: DataFrame, group: dict[tuple[bytes, ...], set[str]], near_words: int) -> DataFrame:
@@ -180,7 +167,7 @@ def search_block(row: dict[str, pa.Scalar], wanted: Wanted, near_words: int) ->
     bounds = row["bounds"].values.to_numpy().astype(np.int64)
     there = np.array([wanted.codes.get(w, -1) for w in row["words"].as_py()], dtype=np.int64)
     ends, positions = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy(zero_copy_only=False)
-    if (there < 0).any():  # words of other groups of items only
+    if (there < 0).any():  # words of no phrase
         kept = np.repeat(there >= 0, np.diff(ends))
         positions, ends = positions[ends[0]:ends[-1]][kept], starts_of(np.diff(ends)[there >= 0])
         there = there[there >= 0]
@@ -222,19 +209,19 @@ def joined_spans(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<first: int, last: int>>"), add)
 
 
-def item_groups(items: DataFrame, id_col: str, text_col: str, max_bytes: int) -> list[dict[tuple[bytes, ...], set[str]]]:
-    """Phrases of all items with the ids of their items, in groups of at most ``max_bytes`` of item text."""
-    groups: list[dict] = [{}]
+def item_groups(items: DataFrame, id_col: str, text_col: str, max_bytes: int) -> Iterator[dict[tuple[bytes, ...], set[str]]]:
+    """Phrases of the items with the ids of their items, a group of at most ``max_bytes`` of item text at a time; one group at least."""
+    group: dict[tuple[bytes, ...], set[str]] = {}
     size = 0
     for row in items.select(items[id_col].cast("string").alias("id"), items[text_col].alias("text")).toLocalIterator():
         text = (row["text"] or "").encode()
         if size and size + len(text) > max_bytes:
-            groups.append({})
-            size = 0
+            yield group
+            group, size = {}, 0
         size += len(text)
         for phrase in phrases(text.translate(WORD_BYTES).split()):
-            groups[-1].setdefault(phrase, set()).add(row["id"] or "")
-    return groups
+            group.setdefault(phrase, set()).add(row["id"] or "")
+    yield group
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -252,16 +239,14 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     without an id is listed as an empty text.  Repeated rows each get a row.
     Other columns are not read.
     """
-    groups = item_groups(items, item_id_col, item_text_col, group_bytes)
-    vocabulary = {w for group in groups for phrase in group for w in phrase}
-    if len(vocabulary) > MAX_VOCABULARY:
-        raise ValueError(f"{len(vocabulary)} different words in the items; search for fewer items at a time")
-    index = build_index(docs, vocabulary, id_col, text_col)
-    found = search(index, groups[0], near_words)
-    if len(groups) > 1:
-        for group in groups[1:]:
-            found = found.unionByName(search(index, group, near_words))
-        found = found.groupBy("block", "nth").agg(
+    index, folder, found, more = build_index(docs, id_col, text_col), run_folder(docs.sparkSession, "phrases"), None, False
+    for group in item_groups(items, item_id_col, item_text_col, group_bytes):
+        if found is not None:  # only one group's phrases are held at a time
+            write_table(found, folder, "append")
+            more = True
+        found = search(index, group, near_words)
+    if more:
+        found = write_table(found, folder, "append").groupBy("block", "nth").agg(
             F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
             joined_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
             *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "near_items")])

@@ -44,7 +44,7 @@ def packed_products(anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         return anchors.astype(np.int64) @ candidates.T.astype(np.int64)
     biased, own = np.zeros((-(-n // fields) * fields, width)), anchors + float(bias_a)
     biased[:n] = candidates + float(bias_c)
-    by_field = biased.reshape(fields, -1, width)
+    by_field = biased.reshape(fields, len(biased) // fields, width)
     wide = sum(by_field[f] * 2.0 ** (bits * f) for f in range(fields))
     total = (own @ wide.T).astype(np.int64)
     found = np.concatenate([total >> bits * f & (1 << bits) - 1 for f in range(fields)], axis=1)[:, :n]

@@ -19,9 +19,8 @@ from itertools import chain
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.labels import SAMPLE_ROWS, labelled_sample
@@ -34,7 +33,9 @@ WIDTH = 1 << 18
 BEGINNINGS = range(3, 9)
 STEPS = 150
 RIDGE = 3e-5
-BLOCK = 1 << 20
+BLOCK = 1 << 18
+# Parts in which the driver reads the sampled texts' features.
+SLICES = 16
 
 
 @dataclass
@@ -125,6 +126,26 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
     return theta[:width], np.cumsum(np.concatenate((theta[width:width + 1], np.exp(theta[width + 1:]))))
 
 
+def gathered(features: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Labels of all texts, and text number, column and value of each feature.
+
+    Texts come in ``SLICES`` parts, so that the driver holds the features only once, and in a fixed
+    order, as sums of floating-point numbers depend on it.
+    """
+    texts, size = features.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("columns")), F.lit(0))).first()
+    label, rows = np.zeros(texts, np.int64), np.zeros(size // 4, np.min_scalar_type(texts))
+    columns, values = np.zeros(size // 4, np.int32), np.zeros(size // 4, np.float32)
+    text = at = 0
+    for part in range(SLICES):
+        found = features.where(F.pmod(F.xxhash64("columns"), F.lit(SLICES)) == part).select("label", "columns", "values").toArrow()
+        for own in sorted(zip(*(c.to_pylist() for c in found.columns), strict=True)):
+            end = at + len(own[1]) // 4
+            label[text], rows[at:end] = own[0], text
+            columns[at:end], values[at:end] = np.frombuffer(own[1], np.int32), np.frombuffer(own[2], np.float32)
+            text, at = text + 1, end
+    return label, rows, columns, values
+
+
 def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", grades: int = GRADES,
                  max_rows: int = SAMPLE_ROWS) -> Severity:
     """A severity model from at most ``max_rows`` labelled documents.
@@ -142,14 +163,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", g
                 [pa.array([c.tobytes() for c, _ in found], pa.binary()), pa.array([v.tobytes() for _, v in found], pa.binary()),
                  block.column("label")], names=["columns", "values", "label"])
 
-    # In a fixed order, as sums of floating-point numbers depend on it.
-    found = sample.mapInArrow(reduce, "columns binary, values binary, label int").toArrow()
-    found = sorted(zip(*(found.column(c).to_pylist() for c in ("label", "columns", "values")), strict=True))
-    label = np.array([y for y, _, _ in found], np.int64)
-    rows = np.repeat(np.arange(len(found), dtype=np.int32), np.array([len(c) // 4 for _, c, _ in found], np.int64))
-    columns = np.concatenate([np.frombuffer(c, np.int32) for _, c, _ in found] or [np.zeros(0, np.int32)])
-    values = np.concatenate([np.frombuffer(v, np.float32) for _, _, v in found] or [np.zeros(0, np.float32)])
-    del found
+    found = sample.mapInArrow(reduce, "columns binary, values binary, label int")
+    label, rows, columns, values = gathered(write_table(found, run_folder(docs.sparkSession, "toxicity-features")))
     deviation = deviations(rows, columns, values, label > 0)
     if not deviation.any():
         return Severity(np.zeros(WIDTH), np.full(grades, 50.0))
@@ -183,13 +198,13 @@ def score_severity(docs: DataFrame, model: Severity, id_col: str = "doc_id", tex
     return rows.mapInArrow(score, schema).withColumnRenamed("id", id_col)
 
 
-def toxic_chance(model: Severity, text: Column) -> Column:
-    """The chance that a text has any toxic grade, as a column to filter whole rows by where they are."""
-    @F.pandas_udf("double")
-    def chance(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.exceeds([(t or "").encode() for t in texts])[:, 0])
+def without_toxic(docs: DataFrame, model: Severity, text_col: str = "text", most: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text has a toxic grade with a chance of at most ``most``; whole rows pass, nothing is joined."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, text_col):
+            yield block.filter(pa.array(model.exceeds(encoded(block, text_col))[:, 0] <= most))
 
-    return chance(text)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:

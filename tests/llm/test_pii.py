@@ -62,10 +62,55 @@ def test_national_telephone_numbers(spark):
     assert [form(r["text"]) for r in rows] == [form(f"call {t}.") for t in texts]
 
 
+def replaced(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in pii.pseudonymise(docs).orderBy("doc_id").collect()]
+
+
+def test_notation_does_not_break_links(spark):
+    """Made-up numbers and names."""
+    phones = replaced(spark, ["415-555-0123", "(415) 555-0123", "415 555 0123", "+1 415 555 0123", "+14155550123", "1-415-555-0123"])
+    digits = {re.sub(r"\D", "", p)[-10:] for p in phones}
+    assert len(digits) == 1 and digits != {"4155550123"}
+    abroad = replaced(spark, ["020 7946 0958", "+44 20 7946 0958", "+44 (0)20 7946 0958"])
+    assert len({re.sub(r"\D", "", p)[-10:] for p in abroad[:2]}) == 1
+    mails = replaced(spark, ["ann.lee@mail.test", "Ann.Lee@mail.test", "ANN.LEE@mail.test", "иван@mail.test", "Éva@mail.test"])
+    assert mails[0] == mails[1].lower() == mails[2].lower() != "ann.lee@mail.test" and mails[2][:7].isupper() and mails[1][0].isupper()
+    assert "иван" not in mails[3] and mails[3].endswith("@mail.test") and mails[4][0].isupper() and "va@" not in mails[4]
+
+
+def test_other_personal_numbers(spark):
+    """Made-up numbers; those after the word "not" are not valid."""
+    texts = ["665-01-0001 667-99-9999 not 666-12-3456 000-12-3456", "GB82 WEST 1234 5698 7654 32 GB82WEST12345698765432 not GB83 WEST 1234 5698 7654 32",
+             "2001:db8:0:1:1:0:0:1 and 2001:db8::8a2e:370:7334 at 12:30:45", "3782 822463 10005", "5/3/1990, 1899-05-05 and 2150-01-31"]
+    out = replaced(spark, texts)
+    for old, new in zip(texts[:4], out, strict=False):
+        assert form(old) == form(new) or ":" in old
+        assert [x for x in old.split(" not ")[0].split() if len(x) > 8 and x in new] == []
+        assert old.split(" not ")[1:] == new.split(" not ")[1:]
+    a, b = re.match(r"(GB\d\d(?: \w{4}){4} \w\w) (GB\w+)", out[1]).groups()
+    assert a.replace(" ", "") == b and int("".join(str(int(c, 36)) for c in b[4:] + b[:4])) % 97 == 1
+    assert out[2].endswith("at 12:30:45") and luhn(out[3].replace(" ", ""))
+    assert re.fullmatch(r"\d+/\d+/(19|20)\d\d, (17|18)\d\d-\d\d-\d\d and 2[12]\d\d-\d\d-\d\d", out[4]) and "1899-05-05" not in out[4]
+
+
+def test_long_runs_of_labels(spark):
+    """A megabyte of labels after an @ is no domain, but is searched without harm."""
+    run = "x@" + "a." * 500_000
+    out = replaced(spark, [run, run + "com", "1.2" * 300_000, "a:" * 400_000, "b@" + "c-" * 400_000, "12 " * 300_000])
+    assert out[0] == run and len(out) == 6
+
+
+def test_columns_of_any_name(spark):
+    row = spark.createDataFrame([("1999-01-02", 1, 2, 3, 4)], "text string, _text int, found int, row int, `a.b` int")
+    out = pii.pseudonymise(row).first()
+    assert tuple(out[1:]) == (1, 2, 3, 4, 1) and out["text"] != "1999-01-02"
+
+
 def test_numbers_and_texts_are_permuted(spark):
     numbers = spark.range(35).select(pii.permuted_number(F.col("id"), 5, 7, "k", "test").alias("n"))
     assert sorted(r["n"] for r in numbers.collect()) == list(range(35))
-    texts = spark.range(1000).select(pii.permuted_text(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "test").alias("t"))
+    texts = spark.range(1000).select(pii.permuted_text(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "test", (pii.DIGITS,)).alias("t"))
     assert sorted(r["t"] for r in texts.collect()) == [f"{i:03}" for i in range(1000)]
 
 
