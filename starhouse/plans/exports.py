@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from starhouse import versions
 from starhouse.operators.keys import dense_keys, max_key
 from starhouse.plans import facts
 from starhouse.plans.warehouse import build_warehouse, read_all_feeds
 from starhouse.sources.feeds import read_feed
 from starhouse.sources.files import read_csv_by_name, read_lines, write_csv, write_lines
-from starhouse.storage import run_folder, table_path, write_table
+from starhouse.storage import run_folder, shared_root, table_path, write_table
 
 TIP_FACT_ROW = StructType([
     StructField("user_key", LongType()), StructField("business_key", LongType()),
@@ -46,10 +47,10 @@ def bulk_append(stored: DataFrame, csv_path: str, key_col: str, row_schema: Stru
 
 # ---------------------------------------------------------------- jobs
 
-def tip_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the tip feed as CSV with a header and read it back."""
+def tip_csv_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export the tip feed as CSV with a header, in place of the earlier export under ``root``, and read it back."""
     tips = read_feed(spark, data_dir, "tip_feed")
-    return export_csv(tips, table_path(run_folder(spark, "csv_export"), "tip_feed_csv"))
+    return versions.replace(spark, root or table_path(shared_root(spark), "tip-export"), lambda folder: export_csv(tips, folder))
 
 
 LATEST_DELIVERY = 8

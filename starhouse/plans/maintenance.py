@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.columns import round_half_away
 from starhouse.operators.keys import dense_keys, max_key
-from starhouse.operators.latest import latest_per_key
 from starhouse.operators.lookup import lookup
+from starhouse.operators.many import join_many
 from starhouse.plans import dimensions as dims
 from starhouse.plans.current import BUSINESS_DIM_COLUMNS, USER_DIM_COLUMNS, current_businesses, current_reviews, current_users
 from starhouse.sources.feeds import read_feed
@@ -85,17 +85,17 @@ def address_lookup(businesses: DataFrame, locations: DataFrame) -> DataFrame:
     An address with several coordinates gives several rows; no match gives one
     row with a NULL key.
     """
-    b = businesses.select("business_id", *[F.col(c).alias("_b_" + c) for c in dims.ADDRESS_COLUMNS])
-    loc = locations.select("location_key", *[F.col(c).alias("_l_" + c) for c in dims.ADDRESS_COLUMNS])
-    joined = b.join(loc, _equal_on(dims.ADDRESS_COLUMNS, "_b_", "_l_", False), "left")
-    return joined.select("business_id", "location_key")
+    found = join_many(businesses.select("business_id", *dims.ADDRESS_COLUMNS),
+                      locations.select("location_key", *dims.ADDRESS_COLUMNS), dims.ADDRESS_COLUMNS)
+    return found.select("business_id", "location_key")
 
 
 # ---------------------------------------------------------------- businesses
 
 def prepare_incoming_businesses(incoming: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per incoming business in dimension form, location by address."""
-    best = best_business_rows(incoming)
+    # The nested columns decide no tie that shows, so they are not read.
+    best = best_business_rows(incoming.select("business_id", "batch_id", *[c for c in BUSINESS_DIM_COLUMNS if c != "categories"]))
     # One key per address first: a shared address then neither fans out nor needs merging again.
     smallest = locations.groupBy(*dims.ADDRESS_COLUMNS).agg(F.min("location_key").alias("location_key"))
     loc = address_lookup(best, smallest)
@@ -139,7 +139,7 @@ def append_users(stored: DataFrame, incoming_rows: DataFrame) -> DataFrame:
 
 def insert_new_users(stored: DataFrame, incoming_rows: DataFrame) -> DataFrame:
     """Insert, once each, users whose id is not stored yet."""
-    latest = latest_per_key(incoming_rows, ["user_id"])
+    latest = current_users(incoming_rows, USER_DIM_COLUMNS)
     fresh = lookup(latest, stored.select("user_id"), "user_id", "left_anti")
     fresh = fresh.where(F.col("user_id").isNotNull())
     start = max_key(stored, "user_key") + 1
@@ -149,7 +149,7 @@ def insert_new_users(stored: DataFrame, incoming_rows: DataFrame) -> DataFrame:
 
 def update_users(stored: DataFrame, incoming_rows: DataFrame) -> DataFrame:
     """Overwrite the attributes of stored users that have an incoming row (NULLs too)."""
-    latest = dims.prepare_users(latest_per_key(incoming_rows, ["user_id"]))
+    latest = dims.prepare_users(current_users(incoming_rows, USER_DIM_COLUMNS))
     i = latest.select("user_id", F.lit(True).alias("_hit"), *[F.col(c).alias("_i_" + c) for c in USER_ATTRS])
     joined = stored.join(i, "user_id", "left")
     return joined.select(
@@ -244,8 +244,8 @@ def _user_split(spark, data_dir, batch=LATEST_DELIVERY):
 
 def best_row_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """One delivered record per business: highest review count, missing count first."""
-    best = best_business_rows(read_feed(spark, data_dir, "business_feed"))
-    return best.select("business_id", "name", "stars", "review_count", "is_open", "batch_id")
+    columns = ["business_id", "name", "stars", "review_count", "is_open", "batch_id"]
+    return best_business_rows(read_feed(spark, data_dir, "business_feed").select(*columns))
 
 
 def business_address_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +345,9 @@ QUALIFY row_number() OVER (PARTITION BY {keys}
     sql = {}
     sql["business_best_row"] = (
         "SELECT business_id, name, stars, review_count, is_open, batch_id FROM ("
-        + best.format(src="business_feed", keys="business_id") + ")"
+        + best.format(src="(SELECT business_id, name, NULL AS address, NULL AS city, NULL AS state, NULL AS postal_code, "
+                          "NULL AS latitude, NULL AS longitude, stars, review_count, is_open, NULL AS attributes, "
+                          "NULL AS categories, NULL AS hours, batch_id FROM business_feed)", keys="business_id") + ")"
     )
     loc_cols = "address, city, state, postal_code"
     sql["business_location_lookup"] = f"""

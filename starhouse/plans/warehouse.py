@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse import versions
 from starhouse.plans import calendar as cal
 from starhouse.plans import dimensions as dims
 from starhouse.plans import facts
@@ -25,7 +26,7 @@ from starhouse.plans.current import (
     current_users,
 )
 from starhouse.sources.feeds import read_feed
-from starhouse.storage import run_folder, table_path, write_table
+from starhouse.storage import run_folder, shared_root, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -169,10 +170,15 @@ def _one_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def warehouse_build(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Rebuild all nine warehouse tables; returns the row count of each written table."""
-    folder = folder or run_folder(spark, "warehouse")
-    return build_warehouse(spark, read_all_feeds(spark, data_dir), folder).row_counts()
+def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild all nine warehouse tables; returns the row count of each written table.
+
+    The new tables replace those of earlier runs under ``root`` together, once all are
+    written; ``versions.current_folder`` names the folder that holds them.
+    """
+    root = root or table_path(shared_root(spark), "warehouse-build")
+    feeds = read_all_feeds(spark, data_dir)
+    return versions.replace(spark, root, lambda folder: build_warehouse(spark, feeds, folder)).row_counts()
 
 
 def build_fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
