@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.lookup import lookup
+from starhouse.operators.lookup import lookup, small_enough
 from starhouse.sources import raw
 from starhouse.sources.feeds import read_feed
 from starhouse.storage import run_folder, table_path, write_table
@@ -72,20 +72,15 @@ def mapped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_files(lines: DataFrame, folder: str) -> DataFrame:
     """Stage every file all or nothing and write the five staging tables.
 
-    Lines are parsed and typed once and that result is written first; file
-    statuses and the staging tables are then both read from it, so a large
-    delivery is never parsed twice.  Returns one status row per file.
+    One pass reads and types the lines of all feeds; its rows are written by feed, and both the
+    file statuses and the staging tables are read from them.  Returns one status row per file.
     """
     spark = lines.sparkSession
-    typed = {}
-    for feed in raw.FEED_MAPPINGS:
-        staged = raw.staged_lines(lines, feed, keep=("file_name",))
-        typed[feed] = write_table(staged, table_path(folder, f"_typed_{feed}"))
-    outcomes = None
-    for feed, df in typed.items():
-        part = df.select("file_name", F.lit(feed).alias("feed"), "_status")
-        outcomes = part if outcomes is None else outcomes.unionByName(part)
-    files = outcomes.groupBy("file_name").agg(
+    path = table_path(folder, "_typed")
+    together = raw.staged_together(lines, keep=("file_name",))
+    together.write.mode("overwrite").partitionBy("feed").option("compression", "zstd").parquet(path)
+    typed = spark.read.schema(together.schema).parquet(path)
+    files = typed.groupBy("file_name").agg(
         F.min("feed").alias("feed"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("_status") != "ok").alias("rejected_lines"),
@@ -99,10 +94,10 @@ def load_files(lines: DataFrame, folder: str) -> DataFrame:
         table_path(folder, "load_status"),
     )
     loaded = status.where(F.col("status") == "loaded").select("file_name")
-    for feed, df in typed.items():
-        names = [f.column for f in raw.FEED_MAPPINGS[feed]]
-        rows = lookup(df.where(F.col("_status") == "ok"), loaded, "file_name", "left_semi")
-        write_table(rows.select(*names), table_path(folder, raw.STAGING_TABLES[feed]))
+    few = small_enough(loaded)
+    for feed, table in raw.STAGING_TABLES.items():
+        rows = typed.where((F.col("feed") == feed) & (F.col("_status") == "ok"))
+        write_table(lookup(rows, loaded, "file_name", "left_semi", dim_is_small=few).select(*raw.columns_of_feed(feed)), table_path(folder, table))
     return spark.read.parquet(table_path(folder, "load_status"))
 
 

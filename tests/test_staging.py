@@ -83,7 +83,7 @@ def test_only_a_line_that_is_one_object_is_accepted(spark):
     """Made-up tip lines: white space around an object is fine, anything else beside it is not."""
     good = '{"user_id": "u", "compliment_count": 1}'
     accepted = [good, good + "\t", good + "\r", " \t" + good + " "]
-    rejected = [good + good, good + " " + good, good + "," + good, good + "}", "[" + good + "]", good + "]", good + " x",
+    rejected = [good + good, good + " " + good, good + "," + good, good + "}", "[" + good + "]", good + "]", good + " x", good + '],"x":[0', good + '],"x":[{"y":1}', good + '],"only":[' + good,
                 "{'user_id': 'u'}", "null", "7", '"text"', good[:-1], "{"]
     df = lines(spark, [("tip", "t", text) for text in accepted + rejected])
     reasons = {r.line_id: r.reason for r in raw.quarantine(df).collect()}
@@ -106,3 +106,13 @@ def test_a_failing_compliment_counter_is_reported(spark):
     """A made-up user line whose counter is no number."""
     df = lines(spark, [("user", "u", '{"user_id": "u1", "compliment_hot": "lots", "compliment_cute": null, "fans": 2}')])
     assert [(r.column_name, r.raw_value) for r in raw.conversion_failures(df).collect()] == [("compliment_hot", '"lots"')]
+
+
+def test_all_feeds_in_one_pass_give_the_same_rows(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/feed_lines.parquet")
+    together = raw.staged_together(df).where("_status = 'ok'")
+    plan = together._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    for feed in raw.FEED_MAPPINGS:
+        one, other = raw.stage_feed(df, feed), together.where(together["feed"] == feed).select(*raw.columns_of_feed(feed))
+        assert one.schema == other.schema and one.exceptAll(other).count() == other.exceptAll(one).count() == 0
