@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starhouse.buckets import touched, write_buckets
 from starhouse.functions.columns import round_half_away
 from starhouse.operators.keys import dense_keys, max_key
 from starhouse.operators.lookup import lookup
@@ -73,8 +74,9 @@ def new_locations(stored: DataFrame, staged_businesses: DataFrame, null_safe: bo
     return missing.select(*[F.col("_s_" + c).alias(c) for c in dims.LOCATION_COLUMNS])
 
 
-def append_locations(stored: DataFrame, new: DataFrame) -> DataFrame:
-    start = max_key(stored, "location_key") + 1
+def append_locations(stored: DataFrame, new: DataFrame, start: int | None = None) -> DataFrame:
+    """Stored and new locations, these with keys from ``start``, by default the next after the stored ones."""
+    start = start or max_key(stored, "location_key") + 1
     keyed = dense_keys(new, dims.LOCATION_COLUMNS, "location_key", start=start)
     return stored.select("location_key", *dims.LOCATION_COLUMNS).unionByName(keyed)
 
@@ -109,8 +111,8 @@ def prepare_incoming_businesses(incoming: DataFrame, locations: DataFrame) -> Da
     return rows.join(loc, "business_id", "left")
 
 
-def upsert_businesses(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Insert new businesses; for known ones each attribute takes a non-NULL incoming value."""
+def upsert_businesses(stored: DataFrame, incoming: DataFrame, start: int | None = None) -> DataFrame:
+    """Insert new businesses, with keys from ``start``; for known ones each attribute takes a non-NULL incoming value."""
     s = stored.select("business_key", "business_id", *[F.col(c).alias("_s_" + c) for c in BUSINESS_ATTRS])
     i = incoming.select("business_id", *[F.col(c).alias("_i_" + c) for c in BUSINESS_ATTRS])
     merged = s.join(i, "business_id", "full")
@@ -121,7 +123,7 @@ def upsert_businesses(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     fresh = merged.where(F.col("business_key").isNull()).select(
         "business_id", *[F.col("_i_" + c).alias(c) for c in BUSINESS_ATTRS]
     )
-    start = max_key(stored, "business_key") + 1
+    start = start or max_key(stored, "business_key") + 1
     keyed = dense_keys(fresh, ["business_id"], "business_key", start=start)
     return known.unionByName(keyed.select(*DIM_BUSINESS_COLUMNS))
 
@@ -137,12 +139,12 @@ def append_users(stored: DataFrame, incoming_rows: DataFrame) -> DataFrame:
     return stored.select(*DIM_USER_COLUMNS).unionByName(keyed.select(*DIM_USER_COLUMNS))
 
 
-def insert_new_users(stored: DataFrame, incoming_rows: DataFrame) -> DataFrame:
-    """Insert, once each, users whose id is not stored yet."""
+def insert_new_users(stored: DataFrame, incoming_rows: DataFrame, start: int | None = None) -> DataFrame:
+    """Insert, once each and with keys from ``start``, users whose id is not stored yet."""
     latest = current_users(incoming_rows, USER_DIM_COLUMNS)
     fresh = lookup(latest, stored.select("user_id"), "user_id", "left_anti")
     fresh = fresh.where(F.col("user_id").isNotNull())
-    start = max_key(stored, "user_key") + 1
+    start = start or max_key(stored, "user_key") + 1
     keyed = dense_keys(dims.prepare_users(fresh), ["user_id"], "user_key", start=start)
     return stored.select(*DIM_USER_COLUMNS).unionByName(keyed.select(*DIM_USER_COLUMNS))
 
@@ -473,34 +475,52 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
 
 
-def refresh_dimensions(stored: dict[str, DataFrame], incoming_businesses: DataFrame,
-                       incoming_users: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Apply one delivery to stored location, business and user dimensions.
-
-    In order: new locations (NULL-safe matching, so a repeat adds nothing), the
-    business upsert, the user update and the insertion of new users.  The next
-    version of each table is written under ``folder``.
-    """
-    new_loc = new_locations(stored["dim_location"], incoming_businesses, null_safe=True)
-    loc = write_table(append_locations(stored["dim_location"], new_loc), table_path(folder, "dim_location"))
-    incoming = prepare_incoming_businesses(incoming_businesses, loc)
-    biz = write_table(upsert_businesses(stored["dim_business"], incoming), table_path(folder, "dim_business"))
-    updated = update_users(stored["dim_user"], incoming_users)
-    users = write_table(insert_new_users(updated, incoming_users), table_path(folder, "dim_user"))
-    return {"dim_location": loc, "dim_business": biz, "dim_user": users}
+# Key by which each dimension is dealt to buckets, and its surrogate key.
+REFRESHED = {
+    "dim_location": (dims.ADDRESS_COLUMNS, "location_key"),
+    "dim_business": (["business_id"], "business_key"),
+    "dim_user": (["user_id"], "user_key"),
+}
 
 
-REFRESH_KEYS = {"dim_location": "location_key", "dim_business": "business_key", "dim_user": "user_key"}
+def refresh_dimensions(spark: SparkSession, folder: str, incoming_businesses: DataFrame, incoming_users: DataFrame) -> DataFrame:
+    """Apply one delivery to the bucketed location, business and user dimensions in ``folder``; one summary row per table.
 
-
-def refresh_summary(stored: dict[str, DataFrame], refreshed: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for name, key in REFRESH_KEYS.items():
-        part = changed_rows(stored[name], refreshed[name], key).select(
-            F.lit(name).alias("table_name"), "inserted_rows", "updated_rows", "final_rows"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    In order: new locations (NULL-safe matching, so a repeat adds nothing), the
+    business upsert, the user update and the insertion of new users.  Only buckets that the
+    delivery has keys of are read and rewritten, and none of a table that does not change.
+    All next rows are written elsewhere first, so a failure before that changes nothing,
+    and a delivery whose last step failed can be applied again.
+    """
+    stored = {name: spark.read.parquet(table_path(folder, name)) for name in REFRESHED}
+    starts = {name: max_key(stored[name], key) + 1 for name, (_, key) in REFRESHED.items()}
+    incoming = {"dim_location": incoming_businesses, "dim_business": incoming_businesses, "dim_user": incoming_users}
+    before = {name: touched(stored[name], incoming[name], keys) for name, (keys, _) in REFRESHED.items()}
+    aside = run_folder(spark, "refreshed")
+    kept = lambda name, df: write_table(df, table_path(aside, name))
+    new = new_locations(before["dim_location"], incoming_businesses, null_safe=True)
+    after = {"dim_location": kept("dim_location", append_locations(before["dim_location"], new, starts["dim_location"]))}
+    prepared = prepare_incoming_businesses(incoming_businesses, after["dim_location"])
+    after["dim_business"] = kept("dim_business", upsert_businesses(before["dim_business"], prepared, starts["dim_business"]))
+    updated = update_users(before["dim_user"], incoming_users)
+    after["dim_user"] = kept("dim_user", insert_new_users(updated, incoming_users, starts["dim_user"]))
+    summary = []
+    for name, (_, key) in REFRESHED.items():
+        changes = changed_rows(before[name], after[name], key).first()
+        summary.append((name, changes["inserted_rows"], changes["updated_rows"], stored[name].count() + changes["inserted_rows"]))
+    for name, inserted, changed, _ in summary:
+        if inserted or changed:
+            write_buckets(after[name], table_path(folder, name), REFRESHED[name][0])
+    return spark.createDataFrame(summary, "table_name string, inserted_rows bigint, updated_rows bigint, final_rows bigint")
+
+
+def bucketed_dimensions(businesses: DataFrame, users: DataFrame, folder: str) -> None:
+    """Build the dimensions that ``refresh_dimensions`` maintains, in buckets under ``folder``."""
+    write = lambda name, df: write_buckets(df, table_path(folder, name), REFRESHED[name][0])
+    current = current_businesses(businesses, BUSINESS_DIM_COLUMNS)
+    locations = write("dim_location", dims.dim_location(current)).drop("bucket")
+    write("dim_business", dims.dim_business(current, locations))
+    write("dim_user", dims.dim_user(current_users(users, USER_DIM_COLUMNS)))
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,8 +532,5 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "warehouse_refresh")
     older_b, new_b = _split(businesses, latest)
     older_u, new_u = _split(users, latest)
-    loc, biz = stored_business_tables(spark, older_b, table_path(folder, "stored"))
-    stored = {"dim_location": loc, "dim_business": biz,
-              "dim_user": stored_users(spark, older_u, table_path(folder, "stored"))}
-    refreshed = refresh_dimensions(stored, new_b, new_u, table_path(folder, "next"))
-    return refresh_summary(stored, refreshed)
+    bucketed_dimensions(older_b, older_u, folder)
+    return refresh_dimensions(spark, folder, new_b, new_u)
