@@ -25,7 +25,7 @@ from starhouse.storage import run_folder, table_path, write_table
 
 _UNKNOWN = "unknown_user_id string, unknown_business_id string"
 STATE_SCHEMAS = {
-    "deliveries": "batch_id int",
+    "deliveries": "feed string, batch_id int, file_name string",
     "user_keys": "user_key bigint, user_id string",
     "business_keys": "business_key bigint, business_id string",
     "fact_review": "review_key bigint, review_id string, batch_id int, user_key bigint, business_key bigint, time_key int, "
@@ -107,21 +107,31 @@ def next_checkins(stored: DataFrame, counts: DataFrame) -> DataFrame:
     return with_new_keys(rows.where("checkin_count > 0"), stored, ["business_key", "time_key"], "checkin_key")
 
 
+def not_applied(applied: DataFrame, feed: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``feed`` from files that ``applied`` does not list, and the list of those files."""
+    if "file_name" not in rows.columns:
+        rows = rows.withColumn("file_name", F.lit(None).cast("string"))
+    known = applied.where(F.col("feed") == feed)
+    same = rows["batch_id"].eqNullSafe(known["batch_id"]) & rows["file_name"].eqNullSafe(known["file_name"])
+    new = rows.join(known, same, "left_anti")
+    return new.drop("file_name"), new.select(F.lit(feed).alias("feed"), "batch_id", "file_name").distinct()
+
+
 def apply_deliveries(state: dict[str, DataFrame], feeds: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """The next version of ``state``, written under ``folder``, with the rows of ``feeds``.
 
-    Deliveries that the state holds already are left out, so applying one again changes nothing.
+    What the state holds already is left out, so applying a delivery again changes nothing.  A feed's delivery may
+    come in several files, some of them late: with their names in a column ``file_name`` each is applied once.
+    Without that column a feed's delivery counts as one file.
     """
-    applied = F.broadcast(state["deliveries"])  # one row per delivery
-    new = {name: rows.join(applied, rows["batch_id"].eqNullSafe(applied["batch_id"]), "left_anti")
-           for name, rows in feeds.items()}
+    parts = {name: not_applied(state["deliveries"], name, rows) for name, rows in feeds.items()}
+    new = {name: rows for name, (rows, _) in parts.items()}
     out: dict[str, DataFrame] = {}
 
     def write(name: str, rows: DataFrame) -> None:
         out[name] = write_table(rows, table_path(folder, name))
 
-    numbers = reduce(DataFrame.union, [rows.select("batch_id").distinct() for rows in new.values()])
-    write("deliveries", state["deliveries"].union(numbers.distinct()))
+    write("deliveries", reduce(DataFrame.union, [files for _, files in parts.values()], state["deliveries"]))
     write("user_keys", extended_keys(state["user_keys"], new["user_feed"], "user_id", "user_key"))
     write("business_keys", extended_keys(state["business_keys"], new["business_feed"], "business_id", "business_key"))
     keys = out["user_keys"], out["business_keys"]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.columns import code_points, epoch_seconds, parse_time
@@ -28,6 +28,7 @@ from starhouse.plans.current import (
 from starhouse.plans.dimensions import category_tokens
 from starhouse.plans.facts import checkin_events
 from starhouse.sources.feeds import read_feed
+from starhouse.storage import run_folder, write_table
 
 
 # Columns each report reads from the current versions; the scans read only these.
@@ -260,23 +261,38 @@ CUBE_COLUMNS = ("state", "category_name", "year")
 def overview_cube(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews, businesses, reviewers and mean stars for every subset of state, category and year.
 
-    Subsets without the category are computed before reviews are repeated for
-    each category of their business, so every review counts once there.
+    Reviews are first added up per business and year, and reviewers reduced to one row per business, year and
+    user; only these rows are repeated for categories and subtotals.
     """
     names = category_tokens(businesses).groupBy("business_id").agg(F.collect_set("category_name").alias("names"))
-    places = businesses.select("business_id", "state").join(names, "business_id", "left")
-    rows = lookup(reviews.withColumn("year", F.year(parse_time("date"))), places, "business_id")
+    places = write_table(businesses.select("business_id", "state").join(names, "business_id", "left"),
+                         run_folder(reviews.sparkSession, "places"))
+    dated = reviews.withColumn("year", F.year(parse_time("date")))
+    figures = dated.groupBy("business_id", "year").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("stars"), F.count("stars").alias("rated"))
+    people = dated.where("user_id IS NOT NULL").select("business_id", "year", "user_id").distinct()
+    counted = _all_subtotals(
+        lookup(figures, places, "business_id"), F.sum("reviews").alias("reviews"), F.count_distinct("business_id").alias("businesses"),
+        F.lit(0).cast("bigint").alias("reviewers"), F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_stars"))
+    nothing = F.lit(0).cast("bigint")
+    known = _all_subtotals(
+        lookup(people, places, "business_id"), nothing.alias("reviews"), nothing.alias("businesses"),
+        F.count_distinct("user_id").alias("reviewers"), F.lit(None).cast("double").alias("avg_stars"))
+    return counted.unionByName(known).groupBy("grouped_by", *CUBE_COLUMNS).agg(
+        *[F.sum(c).alias(c) for c in ("reviews", "businesses", "reviewers")], F.max("avg_stars").alias("avg_stars"))
+
+
+def _all_subtotals(rows: DataFrame, *figures: Column) -> DataFrame:
+    """``figures`` for all eight subsets; rows are repeated per category only where the category is grouped."""
     by_category = rows.withColumn("category_name", F.explode_outer("names"))
-    return _subtotals(rows, ("state", "year")).unionByName(_subtotals(by_category, CUBE_COLUMNS, "category_name"))
+    return _subtotals(rows, ("state", "year"), figures).unionByName(_subtotals(by_category, CUBE_COLUMNS, figures, "category_name"))
 
 
-def _subtotals(rows: DataFrame, columns: tuple[str, ...], always: str | None = None) -> DataFrame:
+def _subtotals(rows: DataFrame, columns: tuple[str, ...], figures: tuple[Column, ...], always: str | None = None) -> DataFrame:
     """One row per combination of each subset of ``columns`` that has the column ``always``."""
     subsets = [s for n in range(len(columns) + 1) for s in combinations(columns, n) if always is None or always in s]
-    grouped = rows.groupingSets([[F.col(c) for c in s] for s in subsets], *columns).agg(
-        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns]).alias("grouped_by"),
-        F.count(F.lit(1)).alias("reviews"), F.count_distinct("business_id").alias("businesses"),
-        F.count_distinct("user_id").alias("reviewers"), F.avg("stars").alias("avg_stars"))
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns]).alias("grouped_by")
+    grouped = rows.groupingSets([[F.col(c) for c in s] for s in subsets], *columns).agg(grouped_by, *figures)
     named = [F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in CUBE_COLUMNS]
     return grouped.select("grouped_by", *named, "reviews", "businesses", "reviewers", "avg_stars")
 
@@ -398,32 +414,21 @@ def checkin_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_counts(reviews: DataFrame, days: int = 30) -> DataFrame:
     """For each dated review, its business's reviews in the ``days`` up to and including it.
 
-    Time is cut into buckets of ``days``.  A review can only be counted by reviews
-    of its own bucket and the next, so every review goes to its bucket as a
-    counted and counting row and to the next bucket as a counting row only.
-    The range window then runs per (business, bucket): a bounded slice of one
-    business's history rather than all of it.
+    Reviews are first counted per business and second.  Time is cut into buckets
+    of ``days``; a second only counts for its own bucket and the next, so it goes
+    to both.  The range window then runs per business and bucket over at most as many rows
+    as two buckets have seconds, however many reviews a business has.
     """
     span = days * 86400
-    ts = parse_time("date")
-    dated = reviews.select("review_id", "business_id", ts.alias("review_time")).where(
-        F.col("review_time").isNotNull()
-    )
-    secs = epoch_seconds("review_time")
-    dated = dated.select("*", secs.alias("_s")).select("*", F.floor(F.col("_s") / span).alias("_b"))
-    copies = F.array(
-        F.struct(F.col("_b").alias("bucket"), F.lit(1).alias("target")),
-        F.struct((F.col("_b") + 1).alias("bucket"), F.lit(0).alias("target")),
-    )
-    both = dated.select("review_id", "business_id", "review_time", "_s", F.explode(copies).alias("_c")).select(
-        "review_id", "business_id", "review_time", "_s", F.col("_c.bucket").alias("_bucket"),
-        F.col("_c.target").alias("_target"),
-    )
+    dated = reviews.select("review_id", "business_id", parse_time("date").alias("review_time")).where("review_time IS NOT NULL")
+    seconds = dated.groupBy("business_id", "review_time").agg(F.count(F.lit(1)).alias("_n")).withColumn("_s", epoch_seconds("review_time"))
+    first = F.floor(F.col("_s") / span)
+    both = seconds.select("*", first.alias("_own"), F.explode(F.array(first, first + 1)).alias("_bucket"))
     w = Window.partitionBy("business_id", "_bucket").orderBy("_s").rangeBetween(-(span - 1), 0)
-    counted = both.select("*", F.count(F.lit(1)).over(w).alias("reviews_30d"))
-    return counted.where(F.col("_target") == 1).select(
-        "review_id", "business_id", "review_time", "reviews_30d"
-    )
+    counted = both.withColumn("reviews_30d", F.sum("_n").over(w)).where("_bucket = _own")
+    counted = counted.select(F.col("business_id").alias("_business"), F.col("review_time").alias("_time"), "reviews_30d")
+    same = F.col("business_id").eqNullSafe(F.col("_business")) & (F.col("review_time") == F.col("_time"))
+    return dated.join(counted, same).select("review_id", "business_id", "review_time", "reviews_30d")
 
 
 def rolling_30d_business_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

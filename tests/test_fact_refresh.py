@@ -72,3 +72,19 @@ def test_first_delivery_equals_a_full_build(spark, scratch_dir):
     for name in refresh.FACT_IDENTITY:
         full = spark.read.parquet(built.paths[name])
         assert sorted(map(repr, full.collect())) == sorted(map(repr, state[name].select(full.columns).collect()))
+
+
+def test_late_files_of_a_known_delivery_are_applied_once(spark, scratch_dir):
+    def tips(file_name, texts):
+        rows = feeds(spark, tip_feed=[dict(user_id="u", business_id="b", text=t, date=AT, batch_id=1) for t in texts])
+        return {n: f.selectExpr("*", f"'{file_name}' AS file_name") for n, f in rows.items()}
+
+    state, sizes = refresh.empty_state(spark), []
+    for i, delivery in enumerate([tips("one", ["x", "y"]), tips("two", ["x"]), tips("one", ["x", "y"]), tips("two", ["x"])]):
+        state = refresh.apply_deliveries(state, delivery, f"{scratch_dir}/{i}")
+        sizes.append(state["fact_tip"].count())
+    assert sizes == [2, 3, 3, 3] and state["deliveries"].count() == 2
+
+    # Check-ins of the same delivery may follow its tips.
+    late = refresh.apply_deliveries(state, feeds(spark, checkin_feed=[dict(business_id="b", date=AT, batch_id=1)]), f"{scratch_dir}/late")
+    assert late["fact_checkin"].count() == 1

@@ -72,3 +72,16 @@ def test_ids_that_repeat_or_are_too_long_are_refused(spark):
     for rows, said in (([("a" * 51,)], "51 characters"), ([("a",), ("a",)], "not unique")):
         with pytest.raises(ValueError, match=said):
             require_ids(spark.createDataFrame(rows, "id string"), "id")
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    from starhouse.operators.lookup import lookup, small_enough
+
+    dim = spark.range(200).selectExpr("id", "transform(sequence(1, 50), x -> struct(x, repeat('a', 20) AS name)) AS versions")
+    fact = spark.range(1000).selectExpr("id % 300 AS id")
+    assert small_enough(dim) and not small_enough(dim, max_bytes=100_000)
+    assert small_enough(dim.select("id"), max_bytes=0)
+    wide, short = lookup(fact, dim, "id", max_broadcast_bytes=100_000), lookup(fact, dim, "id")
+    assert sorted(map(repr, wide.collect())) == sorted(map(repr, short.collect()))
+    assert len(short._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")) == 2
+    assert len(wide._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")) == 3
