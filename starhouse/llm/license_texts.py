@@ -43,7 +43,7 @@ def creative_commons(short: str, name: str, version: str) -> tuple[str, ...]:
             f"This work is licensed under a Creative Commons {name} {version} {area} License.")
 
 
-NOTICES: dict[str, tuple[str, ...]] = {
+WORDINGS: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -61,6 +61,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
         "COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
         "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+        "under the MIT license",
     ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
@@ -68,6 +69,8 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required "
         "by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" "
         "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "under the Apache 2.0 license",
+        "under the Apache License 2.0",
     ),
     "GPL-2.0": gnu("General Public License", "2"),
     "GPL-3.0": gnu("General Public License", "3"),
@@ -75,11 +78,12 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "LGPL-2.1": gnu("Lesser General Public License", "2.1"),
     "LGPL-3.0": gnu("Lesser General Public License", "3"),
     "AGPL-3.0": gnu("Affero General Public License", "3"),
-    "BSD-2-Clause": (BSD_CONDITIONS + BSD_DISCLAIMER,),
+    "BSD-2-Clause": (BSD_CONDITIONS + BSD_DISCLAIMER, "under the BSD 2-Clause license"),
     "BSD-3-Clause": (
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         BSD_CONDITIONS + BSD_NAMES,
         BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER,
+        "under the BSD 3-Clause license",
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -102,4 +106,24 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted. " + AS_IS,
     ),
+    "EUPL-1.2": (
+        "Licensed under the EUPL, Version 1.2",
+        "Licensed under the EUPL, Version 1.2 or - as soon they will be approved by the European Commission - subsequent "
+        "versions of the EUPL (the \"Licence\"); You may not use this work except in compliance with the Licence.",
+    ),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, "
+        "and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the "
+        "Software is furnished to do so, all subject to the following:",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means.",
+    ),
 }
+# Source files also name their licence in a tag.
+NOTICES = {name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in WORDINGS.items()}

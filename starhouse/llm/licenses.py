@@ -3,7 +3,8 @@
 A text that repeats a notice compresses far better when the compressor already
 knows the notice.  Around each word that hints at a licence, the text is
 compressed alone and with every known notice as a raw dictionary.  Notices that
-make it much smaller are then compared word by word, and the one with the fewest
+make it much smaller are ranked by the bytes they save and compared in that order word by
+word, up to the first that stands there exactly.  The one with the fewest
 differences is the result if they are few and none of them tells licences apart.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.llm.license_texts import NOTICES
 from starhouse.llm.texts import read, text_blocks
 
-HINTS = re.compile(r"licen[sc]e|copyright|permission (?:is hereby|to use)|redistribution and use", re.IGNORECASE)
+HINTS = re.compile(r"licen[sc]e|copyright|permission (?:is hereby|to use)|redistribution and use|into the public domain", re.IGNORECASE)
 WORD = re.compile(r"\w+")
 LEAST_REDUCTION = 0.3
 MOST_DIFFERENT = 0.15
@@ -73,21 +74,35 @@ def find_notices(text: str) -> list[Notice]:
     for hint in HINTS.finditer(text):
         if hint.start() < done:
             continue
-        good = []
-        for template in templates():
-            first = max(done, hint.start() - template.hint)
-            block = text[first:first + template.size].lower().encode()
-            reduction = 1 - len(template.compressor.compress(block)) / len(plain.compress(block))
-            if reduction >= LEAST_REDUCTION:
-                share, size, notice = compare(text, done, hint.start(), template, reduction)
-                if share <= MOST_DIFFERENT and not is_other_license(notice):
-                    good.append((share, -size, notice))
+        good: list[tuple[float, int, Notice]] = []
+        exact = 0  # bytes saved by a notice that stands there word for word; one that saves less cannot be longer
+        for saved, reduction, template in ranked_templates(text, done, hint.start(), plain):
+            if saved < exact:
+                break
+            share, size, notice = compare(text, done, hint.start(), template, reduction)
+            here = notice.first <= hint.start() < notice.end  # one further on is found by a hint of its own
+            if here and share <= MOST_DIFFERENT and not is_other_license(notice):
+                good.append((share, -size, notice))
+                exact = exact if share else saved
         if good:
             found.append(min(good, key=lambda x: x[:2])[2])
             done = found[-1].end
     return found
 
 
+def ranked_templates(text: str, done: int, hint: int, plain: zstandard.ZstdCompressor) -> list[tuple[int, float, Template]]:
+    """(bytes saved, share of them, notice) for all notices that make the text around a hint much smaller, the best first."""
+    found = []
+    for template in templates():
+        first = max(done, hint - template.hint)
+        block = text[first:first + template.size].lower().encode()
+        alone = len(plain.compress(block))
+        saved = alone - len(template.compressor.compress(block))
+        if saved >= LEAST_REDUCTION * alone:
+            found.append((saved, saved / alone, template))
+    return sorted(found, key=lambda x: -x[0])
+
+
 def is_other_license(notice: Notice) -> bool:
     """Whether a differing word is one that tells licences or their versions apart."""
     differing = [*notice.missing_words, *notice.added_words]

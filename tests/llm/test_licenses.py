@@ -1,3 +1,5 @@
+import random
+
 from starhouse.llm import licenses
 from starhouse.llm.license_texts import NOTICES
 
@@ -34,6 +36,35 @@ def test_sibling_licences_are_told_apart():
         assert [n.license for n in licenses.find_notices(PROSE + text + "\n" + PROSE)] == names, text
 
 
+def test_tags_and_short_forms():
+    texts = {
+        "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "/* SPDX-License-Identifier: CC-BY-SA-4.0 */": "CC-BY-SA-4.0", "Distributed under the MIT license": "MIT",
+        "It is available under the Apache 2.0 license": "Apache-2.0", "Licensed under the EUPL, Version 1.2 only": "EUPL-1.2",
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)": "BSL-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+    }
+    for text, name in texts.items():
+        assert [n.license for n in licenses.find_notices(PROSE + text + "\n" + PROSE)] == [name], text
+    for text in ("SPDX-License-Identifier: EPL-2.0", "under the Apache 1.1 license", "under the fishing license"):
+        assert licenses.find_notices(PROSE + text + "\n" + PROSE) == [], text
+
+
+def test_against_every_notice_at_every_word():
+    """Exact notices between prose: the longest one that starts at a word, from left to right."""
+    known = [(t.words, t.license) for t in licenses.templates()]
+    rng = random.Random(4)
+    every = [t for texts in NOTICES.values() for t in texts]
+    for _ in range(40):
+        text = PROSE.join(["", *(t + "\n" for t in rng.sample(every, 4)), ""])
+        words, at, wanted = [w.lower() for w in licenses.WORD.findall(text)], 0, []
+        while at < len(words):
+            here = max(((len(k), name) for k, name in known if words[at:at + len(k)] == k), default=(1, None))
+            wanted += [here[1]] if here[1] else []
+            at += here[0]
+        assert [n.license for n in licenses.find_notices(text)] == wanted, text
+
+
 def test_two_notices_in_one_text():
     text = PROSE.join(["", NOTICES["GPL-3.0"][0] + "\n", NOTICES["CC-BY-4.0"][0] + "\n", ""])
     assert [n.license for n in licenses.find_notices(text)] == ["GPL-3.0", "CC-BY-4.0"]
