@@ -1,12 +1,13 @@
 """Near-duplicate text detection with MinHash and banded locality-sensitive hashing.
 
-Texts become sets of word 3-shingles.  Texts with exactly the same shingle set
+Texts become sets of word 3-shingles, each kept as a 64-bit hash, so what is stored
+and shuffled is not several times the text.  Texts with exactly the same shingle set
 are grouped first by a fingerprint, so copies cost one signature, not one each.
 Each distinct set gets ``bands * rows`` MinHash values computed with built-in
 hash functions and ``min`` aggregates; two sets become candidates when all ``rows`` values of some band
 agree, which happens with probability ``1 - (1 - J**rows)**bands`` for Jaccard
-similarity J.  Candidates are then checked with the exact Jaccard similarity,
-so every reported pair is exact and only recall depends on the hashing.
+similarity J.  Candidates are then checked with the Jaccard similarity of their whole
+sets, so only recall depends on the banding.
 """
 
 from __future__ import annotations
@@ -41,12 +42,12 @@ def shingles(word_list: Column, k: int = SHINGLE_WORDS) -> Column:
 
 
 def minhash_signatures(sets: DataFrame, id_col: str, set_col: str, n: int) -> DataFrame:
-    """(id, _sig): ``n`` MinHash values per set, hash ``i`` being xxhash64(element hash, i).
+    """(id, _sig): ``n`` MinHash values per set of hashes, the ``i``-th being the least xxhash64(element, i).
 
     The sets are exploded and reduced with ``n`` ``min`` aggregates: plain
     generated code with map-side partial aggregation, one row per set after it.
     """
-    elements = sets.select(id_col, F.explode(set_col).alias("_e")).select(id_col, F.xxhash64("_e").alias("_h"))
+    elements = sets.select(id_col, F.explode(set_col).alias("_h"))
     mins = elements.groupBy(id_col).agg(*[F.min(F.xxhash64("_h", F.lit(i))).alias(f"_m{i}") for i in range(n)])
     return mins.select(id_col, F.array(*[F.col(f"_m{i}") for i in range(n)]).alias("_sig"))
 
@@ -56,8 +57,9 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     """(a, b, similarity) for distinct ids a < b whose shingle sets have Jaccard >= threshold."""
     shared_root(docs.sparkSession)
     tokens = docs.select(F.col(id_col).alias("_id"), words(F.col(text_col)).alias("_w"))
-    sets = tokens.select("_id", shingles(F.col("_w")).alias("_sh")).where(F.col("_sh").isNotNull())
-    keyed = sets.select("_id", "_sh", F.sha2(F.concat_ws("\u0001", F.array_sort("_sh")), 256).alias("_fp"))
+    hashed = F.array_sort(F.array_distinct(F.transform(shingles(F.col("_w")), lambda e: F.xxhash64(e))))
+    sets = tokens.select("_id", hashed.alias("_sh")).where(F.col("_sh").isNotNull())
+    keyed = sets.select("_id", "_sh", F.sha2(F.array_join(F.col("_sh").cast("array<string>"), ","), 256).alias("_fp"))
     keyed = keyed.checkpoint()
     members = keyed.select("_id", "_fp")
     # One row per distinct shingle set, materialised once: signatures, bands and
