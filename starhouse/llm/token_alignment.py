@@ -43,6 +43,7 @@ BLOCK_BYTES = 8_000_000
 JOINED_BYTES = 50_000
 # A space that no token of either kind reaches over: U+2581 is written for spaces, so it counts as one.
 WORD_ENDS = re.compile(r" (?<=[^\s▁] )(?=[^\s▁])")
+BLANK = re.compile(r"[\s▁]")
 # Pairs a task holds before it writes them, and bytes of looked-up segments it keeps.
 HELD_PAIRS = 4_000_000
 HELD_BYTES = 256_000_000
@@ -99,13 +100,15 @@ def encoded_words(words: list[str], first: tuple, second: tuple) -> tuple[list[i
 class Alignment:
     """The tokens of some words, ``a`` and ``b`` one after the other, with each word's number of them.
 
-    A word that the tokens of either side do not spell byte for byte has none.
+    A word that the tokens of either side do not spell byte for byte has none.  Words that begin or end with a blank
+    are encoded alone, as tokens of blanks could reach over the space to the next word.
     """
 
     def __init__(self, words: list[str], first: tuple, second: tuple) -> None:
         self.pieces, found, spelt, start = (first[1], second[1]), ([], []), [], 0
         sizes = np.array([len(w.encode()) + 1 for w in words], np.int64)
-        for end in [*np.flatnonzero(np.diff(np.cumsum(sizes) // JOINED_BYTES)) + 1, len(words)]:
+        alone = np.array([BLANK.search(w[0] + w[-1]) is not None for w in words], bool)
+        for end in [*np.flatnonzero((np.diff(np.cumsum(sizes) // JOINED_BYTES) > 0) | alone[1:] | alone[:-1]) + 1, len(words)]:
             for side, ids in zip((*found, spelt), encoded_words(words[start:end], first, second), strict=True):
                 side.extend(ids)
             start = end

@@ -69,6 +69,13 @@ def test_matches_alignment_token_by_token(spark, monkeypatch):
     assert [found[i] for i in range(len(texts))] == expected(texts)
 
 
+def test_blanks_at_the_ends_of_texts_stay_apart(spark):
+    texts = [" ", "data", "data  ", "  data", " \n", "x ▁", "▁ x", "end\n", " ", "\u00a0", " s"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r[0]: tuple(r[1:]) for r in align(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == expected(texts)
+
+
 def test_counts_that_do_not_fit_are_read_again(spark, monkeypatch):
     texts = [f"item {i} of {i % 7} sold" for i in range(50)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
