@@ -145,7 +145,7 @@ def build_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     schema = f"ids array<{kind}>, n_words array<int>, bounds array<int>, words array<binary>, positions array<array<int>>"
     indexed = rows.mapInArrow(index, schema).withColumn("block", F.monotonically_increasing_id())
-    return write_table(indexed, run_folder(docs.sparkSession, "word-index"))
+    return write_table(indexed, run_folder(docs.sparkSession, "word-index"), large_rows=True)
 
 
 def search(index: DataFrame, group: dict[tuple[bytes, ...], set[str]], near_words: int) -> DataFrame:

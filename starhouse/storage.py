@@ -43,13 +43,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/starhouse/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+# Writers look at the size of a row group only after 100 rows, and readers hold a row group at a time.
+# With rows of several MB each, that takes gigabytes, so the size is looked at after every row.
+LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.block.size.row.check.min": "1", "parquet.page.size.row.check.min": "1"}
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", large_rows: bool = False) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a DataFrame reading it back.
 
     Reading back cuts the lineage: later steps start from the stored files, so a
     lost executor costs a re-read, not a recomputation of the whole plan.
+    Rows of several MB each are ``large_rows``: few of them are then in memory at once.
     """
-    df.write.mode(mode).option("compression", "zstd").parquet(path)
+    df.write.mode(mode).options(compression="zstd", **(LARGE_ROWS if large_rows else {})).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pyarrow.parquet as pq
+
 from starhouse.llm import decontamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -67,3 +69,11 @@ def test_documents_with_benchmark_passages(spark, sf001):
     rows = decontamination.contaminated_documents(spark, sf001).collect()
     assert len(rows) == len(texts)
     assert {r["doc_id"] for r in rows if r["contaminated"]} == {i for i, t in texts.items() if windows(t) & known.keys()}
+
+
+def test_few_blocks_of_the_index_are_in_memory_at_once(spark):
+    """A reader holds a row group at a time, and a row has the words of several MB of text."""
+    texts = spark.range(0, 8, 1, 1).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 800000), i -> hex((i * 31 + id) % 50021)), ' ') AS text")
+    index = decontamination.build_index(texts, "doc_id", "text")
+    files = [pq.ParquetFile(f.removeprefix("file:")) for f in index.inputFiles()]
+    assert index.count() == 8 and max(f.metadata.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) < 8
