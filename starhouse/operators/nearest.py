@@ -44,6 +44,8 @@ def nearest_in_group(members: DataFrame, group: str, member: str, most: int) ->
 
     ``members`` holds distinct (``group``, ``member``, latitude, longitude).  Equal distances go by the neighbour's
     id.  Of members at one place only the first ``most`` + 1 ids can be anyone's neighbours, so only they are offered.
+
+    All joins are merge joins: Spark does not foresee how many rows the levels add, and would broadcast them.
     """
     place = [group, "latitude", "longitude"]
     nth = F.row_number().over(Window.partitionBy(*place).orderBy(member))
@@ -54,16 +56,16 @@ def nearest_in_group(members: DataFrame, group: str, member: str, most: int) ->
     fine = [F.col(c).alias(f"fine_{c}") for c in "xyz"]
     cubes = _at_all_levels(finest.select("*", *fine))
     enough = cubes.groupBy(group, *_CELL).agg(F.sum("n").alias("n")).where(F.col("n") > most).drop("n")
-    scale = cubes.join(enough, [group, *_CELL]).groupBy(group, *[f"fine_{c}" for c in "xyz"]).agg(F.max("level").alias("smallest"))
+    scale = cubes.join(enough.hint("merge"), [group, *_CELL]).groupBy(group, *[f"fine_{c}" for c in "xyz"]).agg(F.max("level").alias("smallest"))
     scale = scale.withColumnsRenamed({f"fine_{c}": c for c in "xyz"})
 
-    places = offered.select(*place, "x", "y", "z").distinct().join(scale, [group, "x", "y", "z"], "left")
+    places = offered.select(*place, "x", "y", "z").distinct().join(scale.hint("merge"), [group, "x", "y", "z"], "left")
     searched = places.withColumn("level", F.greatest(F.coalesce("smallest", F.lit(0)) - 1, F.lit(0)))
     for c in "xyz":
         around = F.expr(f"transform(array(-1, 0, 1), d -> shiftright({c}, {LEVELS - 1} - level) + d)")
         searched = searched.withColumn(c, F.explode(around))
     searched = searched.select(group, F.col("latitude").alias("from_lat"), F.col("longitude").alias("from_lon"), *_CELL)
-    met = searched.join(_at_all_levels(offered), [group, *_CELL]).select(
+    met = searched.join(_at_all_levels(offered).hint("merge"), [group, *_CELL]).select(
         group, "from_lat", "from_lon", F.col(member).alias("neighbour"),
         distance_m(F.col("from_lat"), F.col("from_lon"), F.col("latitude"), F.col("longitude")).alias("distance_m"))
 
@@ -72,6 +74,6 @@ def nearest_in_group(members: DataFrame, group: str, member: str, most: int) ->
     nth = F.row_number().over(Window.partitionBy(group, "from_lat", "from_lon").orderBy(*order))
     close = met.withColumn("_nth", nth).where(F.col("_nth") <= most + 1).drop("_nth")
     close = close.withColumnsRenamed({"from_lat": "latitude", "from_lon": "longitude"})
-    pairs = members.join(close, place).where(F.col(member) != F.col("neighbour")).select(member, "neighbour", "distance_m").distinct()
+    pairs = members.join(close.hint("merge"), place).where(F.col(member) != F.col("neighbour")).select(member, "neighbour", "distance_m").distinct()
     ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy(member).orderBy(*order)))
     return ranked.where(F.col("rank") <= most).select(member, "rank", "neighbour", "distance_m")

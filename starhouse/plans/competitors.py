@@ -21,7 +21,7 @@ def competitors(businesses: DataFrame, most: int = NEAREST) -> DataFrame:
     placed = businesses.where("is_open = 1 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
     listed = placed.select("business_id", "latitude", "longitude", "categories")
     names = category_tokens(listed).distinct()
-    members = write_table(names.join(listed.drop("categories"), "business_id"), run_folder(businesses.sparkSession, "category-places"))
+    members = write_table(names.join(listed.drop("categories").hint("merge"), "business_id"), run_folder(businesses.sparkSession, "category-places"))
     found = nearest_in_group(members, "category_name", "business_id", most)
     return found.select("business_id", "rank", F.col("neighbour").alias("competitor_id"), "distance_m")
 

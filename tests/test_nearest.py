@@ -12,6 +12,13 @@ def metres(a, b):
     return 2 * EARTH_RADIUS_M * math.asin(min(1.0, math.sqrt(half)))
 
 
+def test_nothing_is_broadcast(spark):
+    """Every level repeats the members, which a small stored table does not show."""
+    members = spark.createDataFrame([("all", "a", 1.0, 2.0), ("all", "b", 1.0, 2.5)], "g string, m string, latitude double, longitude double")
+    found = nearest_in_group(members, "g", "m", 5)
+    assert found.count() == 2 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_poles_date_line_crowds_and_lone_places(spark):
     rng = random.Random(5)
     places = [(90.0, 0.0), (90.0, 77.0), (-90.0, 0.0), (0.0, 180.0), (0.0, -180.0), (0.00001, -179.99999), (0.0, 0.0)]
