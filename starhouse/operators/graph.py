@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from starhouse.operators.lookup import DEFAULT_BROADCAST_ROWS, hot_keys, lookup, small_enough
 from starhouse.storage import shared_root
 
+# Values of all vertices are joined anew in every round, so only those of small graphs are broadcast.
+ROUND_BROADCAST_ROWS = 100_000
+# About how many neighbours of a vertex one row lists.
+LISTED_NEIGHBOURS = 10_000
+
 
 def both_directions(edges: DataFrame, a: str = "user_a", b: str = "user_b") -> DataFrame:
     """Directed (src, dst) pairs for an undirected edge list."""
@@ -40,7 +45,7 @@ def connected_components(edges: DataFrame, a: str = "user_a", b: str = "user_b")
     labels = adj.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed(
         "src", "vertex"
     ).checkpoint()
-    few = small_enough(labels)
+    few = small_enough(labels, ROUND_BROADCAST_ROWS)
     while True:
         nbr = lookup(adj, labels.withColumnRenamed("vertex", "dst").withColumnRenamed("label", "nl"), "dst",
                      "inner", dim_is_small=few, hot=hot_dst)
@@ -68,29 +73,31 @@ def pagerank(edges: DataFrame, a: str = "user_a", b: str = "user_b", damping: fl
     neighbours u.  Every vertex has an edge, so no rank mass leaks and ranks
     keep summing to 1.  Stops when no rank moves by more than ``tolerance``
     relative to itself over a round; as changes shrink by the factor ``damping``
-    a round, that always comes.  Every edge carries its share of a rank, so a
-    round reads the ranks once and its plan does not double.
+    a round, that always comes.  Rows list many neighbours of a vertex with the share
+    of its rank that each gets, so a round reads the ranks once and joins few rows,
+    and no vertex has many of them.
     """
     shared_root(edges.sparkSession)
     adj = both_directions(edges, a, b).checkpoint()
     degree = adj.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
     n = degree.count()
-    few = n <= DEFAULT_BROADCAST_ROWS
-    shares = lookup(adj, degree, "src", "inner", dim_is_small=few).select(
-        "src", F.col("dst").alias("vertex"), (F.lit(damping) / F.col("deg")).alias("share")).checkpoint()
-    hot_src = None if few else hot_keys(shares, ["src"]).checkpoint()
+    few = n <= ROUND_BROADCAST_ROWS
+    part = F.pmod(F.xxhash64("dst"), F.ceil(F.col("deg") / LISTED_NEIGHBOURS))
+    shares = lookup(adj, degree, "src", "inner", dim_is_small=n <= DEFAULT_BROADCAST_ROWS).groupBy("src", "deg", part.alias("part")).agg(
+        F.collect_list("dst").alias("neighbours")).select("src", "neighbours", (F.lit(damping) / F.col("deg")).alias("share")).checkpoint()
+    joined = F.broadcast if few else lambda values: values.hint("merge")
     base = degree.select(F.col("src").alias("vertex"), F.lit((1.0 - damping) / n if n else 0.0).alias("rank"))
     ranks = base.withColumn("rank", F.lit(1.0 / n if n else 0.0))
     while True:
         before = ranks
         for _ in range(rounds_per_check):
-            given = lookup(shares, ranks.withColumnRenamed("vertex", "src"), "src", "inner", dim_is_small=few, hot=hot_src)
-            received = given.select("vertex", (F.col("rank") * F.col("share")).alias("rank"))
+            given = shares.join(joined(ranks.withColumnRenamed("vertex", "src")), "src")
+            received = given.select(F.explode("neighbours").alias("vertex"), (F.col("rank") * F.col("share")).alias("rank"))
             ranks = received.unionByName(base).groupBy("vertex").agg(F.sum("rank").alias("rank"))
         ranks = ranks.checkpoint()
         # The per-round change shrinks geometrically, so the change over the
         # group divided by the rounds in it bounds the last round's change.
-        drift = ranks.join(before.withColumnRenamed("rank", "old"), "vertex").agg(
+        drift = ranks.join(joined(before.withColumnRenamed("rank", "old")), "vertex").agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")
         ).first()["d"]
         if drift is None or drift / rounds_per_check < tolerance:

@@ -93,6 +93,6 @@ def lookup(
     cold_rows = keyed.join(hot, keys, "left_anti")
     hot_rows = keyed.join(hot, keys, "left_semi")
     hot_dim = dim.join(hot, keys, "left_semi")
-    out = cold_rows.join(dim, on, how).unionByName(hot_rows.join(F.broadcast(hot_dim), on, how))
+    out = cold_rows.join(dim.hint("merge"), on, how).unionByName(hot_rows.join(F.broadcast(hot_dim), on, how))
     missing = _no_match(nulls, dim, keys, how)
     return out.unionByName(missing) if missing is not None else out
