@@ -99,15 +99,16 @@ def review_topics(reviews: DataFrame, k: int = TOPICS, seed: int = 7) -> DataFra
     words.  A review without any other word has neither topic nor weight.
     """
     docs = reviews.where(F.col("text").isNotNull()).select("review_id", "text")
-    pipeline = Pipeline(stages=[
+    counted = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS),
-        LDA(k=k, maxIter=20, seed=seed, optimizer="online", featuresCol="features"),
-    ])
-    model = pipeline.fit(docs)
+    ]).fit(docs).transform(docs).select("review_id", "words", "features")
+    # Every iteration of the fit reads all reviews again, so their words are counted once and stored.
+    stored = write_table(counted, run_folder(reviews.sparkSession, "review-words"))
+    model = LDA(k=k, maxIter=20, seed=seed, optimizer="online", featuresCol="features").fit(stored.select("features"))
     weights = vector_to_array(F.col("topicDistribution"))
-    scored = model.transform(docs).select("review_id", "words", F.when(F.size("words") > 0, weights).alias("w"))
+    scored = model.transform(stored).select("review_id", "words", F.when(F.size("words") > 0, weights).alias("w"))
     best = F.array_max("w")
     assigned = scored.select(
         "review_id", (F.array_position("w", best) - 1).cast("int").alias("topic"), best.alias("topic_weight"), "words"
@@ -117,8 +118,9 @@ def review_topics(reviews: DataFrame, k: int = TOPICS, seed: int = 7) -> DataFra
 
 def topic_words(assigned: DataFrame, k: int = TOPICS, n: int = TOP_WORDS) -> DataFrame:
     """(topic, word, uses): the ``n`` words used most in the reviews of each topic."""
-    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").agg(
+    counted = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").agg(
         F.count(F.lit(1)).alias("uses"))
+    uses = write_table(counted, run_folder(assigned.sparkSession, "topic-word-uses"))
     tops = [uses.where(F.col("topic") == topic).orderBy(F.desc("uses"), "word").limit(n) for topic in range(k)]
     return reduce(DataFrame.unionByName, tops)
 

@@ -2,8 +2,10 @@ import collections
 import itertools
 import re
 
+from starhouse.operators import graph
 from starhouse.operators.graph import connected_components, degrees, pagerank
 from starhouse.operators.similarity import near_duplicate_pairs
+from starhouse.plans import text
 from starhouse.plans.social import friend_edges
 from starhouse.sources.feeds import FEED_SCHEMAS
 
@@ -34,6 +36,32 @@ def test_components_degrees_and_pagerank(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_graphs_too_large_to_broadcast_every_round(spark, monkeypatch):
+    e = spark.createDataFrame(EDGES + [("hub", f"v{i}") for i in range(30)], "user_a string, user_b string")
+    monkeypatch.setattr(graph, "ROUND_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(graph, "LISTED_NEIGHBOURS", 7)
+    want, got = brute_pagerank(e.collect()), {r.vertex: r.rank for r in pagerank(e).collect()}
+    assert set(got) == set(want) and max(abs(got[v] - want[v]) / want[v] for v in want) < 1e-3
+    assert {r.component for r in connected_components(e).collect()} == {"a", "x", "p", "hub"}
+
+
+def test_topics_are_fitted_on_stored_word_counts(spark, monkeypatch):
+    """Every iteration of the fit reads its input again, which must not split the texts anew."""
+    fitted = []
+
+    class Recorded(text.LDA):
+        def fit(self, dataset, params=None):
+            fitted.append(dataset._jdf.queryExecution().optimizedPlan().toString())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(text, "LDA", Recorded)
+    reviews = spark.createDataFrame([(f"r{i}", f"great soup number {i}" if i % 2 else "slow waiter") for i in range(20)] + [("r", None), ("e", "")],
+                                    "review_id string, text string")
+    found = text.review_topics(reviews, k=2).collect()
+    assert len(found) == 21 and [r["topic"] for r in found if r["review_id"] == "e"] == [None]
+    assert len(fitted) == 1 and "UDF" not in fitted[0]
+
+
 def test_a_long_path_is_one_component(spark):
     path = spark.range(300).selectExpr("lpad(id, 4, '0') AS user_a", "lpad(id + 1, 4, '0') AS user_b")
     found = connected_components(path)
