@@ -116,3 +116,11 @@ def test_all_feeds_in_one_pass_give_the_same_rows(spark, sf001):
     for feed in raw.FEED_MAPPINGS:
         one, other = raw.stage_feed(df, feed), together.where(together["feed"] == feed).select(*raw.columns_of_feed(feed))
         assert one.schema == other.schema and one.exceptAll(other).count() == other.exceptAll(one).count() == 0
+
+
+def test_each_line_is_converted_once(spark):
+    """A filter on the outcome must not write out every conversion again for each column it looks at."""
+    df = lines(spark, REVIEWS)
+    for rows, fields in ((raw.stage_feed(df, "user"), 20), (raw.quarantine(df), 40), (raw.stage_feed(df, "review"), 9)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("schema_of_variant(") <= 2 * fields
