@@ -118,9 +118,19 @@ def test_all_feeds_in_one_pass_give_the_same_rows(spark, sf001):
         assert one.schema == other.schema and one.exceptAll(other).count() == other.exceptAll(one).count() == 0
 
 
+def conversions(rows):
+    """How many field values the optimised plan of ``rows`` converts, with no long list cut short."""
+    conf, name = rows.sparkSession.conf, "spark.sql.debug.maxToStringFields"
+    before = conf.get(name)
+    conf.set(name, "10000")
+    try:
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("try_variant_get(")
+    finally:
+        conf.set(name, before)
+
+
 def test_each_line_is_converted_once(spark):
     """A filter on the outcome must not write out every conversion again for each column it looks at."""
     df = lines(spark, REVIEWS)
-    for rows, fields in ((raw.stage_feed(df, "user"), 20), (raw.quarantine(df), 40), (raw.stage_feed(df, "review"), 9)):
-        plan = rows._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.count("schema_of_variant(") <= 2 * fields
+    for rows, fields in ((raw.stage_feed(df, "user"), 20), (raw.quarantine(df), 37), (raw.stage_feed(df, "review"), 9)):
+        assert conversions(rows) == fields
