@@ -134,3 +134,9 @@ def test_each_line_is_converted_once(spark):
     df = lines(spark, REVIEWS)
     for rows, fields in ((raw.stage_feed(df, "user"), 20), (raw.quarantine(df), 37), (raw.stage_feed(df, "review"), 9)):
         assert conversions(rows) == fields
+
+
+def test_the_failure_report_converts_each_line_once(spark):
+    """Telling blank or broken lines apart must not write out the conversions of all feeds again."""
+    fields = sum(f.source is not None for mapping in raw.FEED_MAPPINGS.values() for f in mapping)
+    assert conversions(raw.conversion_failures(lines(spark, REVIEWS))) == fields
