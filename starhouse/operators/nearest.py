nearby_competitors: sort only members within reach of a place

Symptom: The search for neighbours spilled to disk: every place was paired with about 300 members and all pairs were sorted to keep six.
Evidence: Over 231,000 business rows (local, 4 GB heap, event log) all 9,546 MB of spill came from the stage that sorts these pairs, as did 391 of 627 CPU seconds.
Fix: The nearest members within a place's own cube now tell how far its neighbours can be; only cubes within that distance are searched, and only members within it are sorted.
Effect: at 1 GB of input CPU 1203 -> 548 s, shuffle 2.84 -> 2.00 GB, spill 7.35 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 62 -> 6 s, peak JVM execution memory of a task 1544 -> 356 MB; at 6 GB of input CPU 5624 -> 1795 s, shuffle 19.20 -> 11.63 GB, spill 42.78 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 68 -> 11 s, peak JVM execution memory of a task 2030 -> 474 MB; with hot keys, at 1 GB of input CPU 1198 -> 597 s, shuffle 2.84 -> 2.00 GB, spill 6.72 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 58 -> 7 s, peak JVM execution memory of a task 2483 -> 356 MB.

@@ -2,10 +2,11 @@
 
 Places become points on the unit sphere in space, where neither the poles nor the
 date line need care.  Space is cut into cubes, each level halving their sides.  A
-place looks for its neighbours at a scale of its own: the smallest cube around it
-with enough members bounds how far they can be, and the cubes of twice that size
-around it cover that distance.  A member is thus met by few others at each level,
-however unevenly places are spread.
+place looks for its neighbours at a scale of its own, that of the smallest cube
+around it with enough members.  The nearest of those tell how far its neighbours
+can be, and only then are the cubes within that distance searched.  A member is
+thus met by few others at each level, however unevenly places are spread, and of
+those met only the ones within that distance are sorted.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000
 # The smallest cubes have sides of 24 metres; rounding distances to metres stays within the distance covered.
 LEVELS = 20
+_LAST = (1 << (LEVELS - 1)) - 1
+_SMALLEST_SIDE_M = 2 * EARTH_RADIUS_M / (_LAST + 1)
 _CELL = ["level", "x", "y", "z"]
 
 
@@ -28,9 +31,8 @@ def distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Co
 
 def _finest_cell() -> list[Column]:
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    last = (1 << (LEVELS - 1)) - 1
     along = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    return [F.least(F.floor((v + 1) / 2 * (last + 1)), F.lit(last)).cast("int").alias(c) for c, v in along.items()]
+    return [F.least(F.floor((v + 1) / 2 * (_LAST + 1)), F.lit(_LAST)).cast("int").alias(c) for c, v in along.items()]
 
 
 def _at_all_levels(cells: DataFrame) -> DataFrame:
@@ -39,6 +41,17 @@ def _at_all_levels(cells: DataFrame) -> DataFrame:
     return rows.withColumns({c: F.expr(f"shiftright({c}, {LEVELS - 1} - level)") for c in "xyz"})
 
 
+def _cubes_within_reach(reach: DataFrame) -> DataFrame:
+    """Each searching place once for every cube of its level that comes within ``reach_m`` of it."""
+    # A metre more, as distances are rounded.
+    away = F.ceil((F.col("reach_m") + 1) / _SMALLEST_SIDE_M)
+    cubes = reach.withColumn("_away", F.least(away, F.lit(_LAST)).cast("int"))
+    for c in "xyz":
+        low, high = f"greatest(fine_{c} - _away, 0)", f"least(fine_{c} + _away, {_LAST})"
+        cubes = cubes.withColumn(c, F.explode(F.expr(f"sequence(shiftright({low}, {LEVELS - 1} - level), shiftright({high}, {LEVELS - 1} - level))")))
+    return cubes
+
+
 def nearest_in_group(members: DataFrame, group: str, member: str, most: int) -> DataFrame:
     """(member, rank, neighbour, distance_m): the ``most`` nearest other members that share a ``group`` with each.
 
@@ -60,19 +73,23 @@ def nearest_in_group(members: DataFrame, group: str, member: str, most: int) ->
     scale = scale.withColumnsRenamed({f"fine_{c}": c for c in "xyz"})
 
     places = offered.select(*place, "x", "y", "z").distinct().join(scale.hint("merge"), [group, "x", "y", "z"], "left")
-    searched = places.withColumn("level", F.greatest(F.coalesce("smallest", F.lit(0)) - 1, F.lit(0)))
-    for c in "xyz":
-        around = F.expr(f"transform(array(-1, 0, 1), d -> shiftright({c}, {LEVELS - 1} - level) + d)")
-        searched = searched.withColumn(c, F.explode(around))
-    searched = searched.select(group, F.col("latitude").alias("from_lat"), F.col("longitude").alias("from_lon"), *_CELL)
-    met = searched.join(_at_all_levels(offered).hint("merge"), [group, *_CELL]).select(
-        group, "from_lat", "from_lon", F.col(member).alias("neighbour"),
-        distance_m(F.col("from_lat"), F.col("from_lon"), F.col("latitude"), F.col("longitude")).alias("distance_m"))
-
-    # One more than asked for, as a member also meets itself.
+    searching = places.select(group, F.col("latitude").alias("from_lat"), F.col("longitude").alias("from_lon"), *fine,
+                              F.coalesce("smallest", F.lit(0)).alias("level"))
+    offers = _at_all_levels(offered.withColumnRenamed(member, "neighbour")).hint("merge")
+    distance = distance_m(F.col("from_lat"), F.col("from_lon"), F.col("latitude"), F.col("longitude")).alias("distance_m")
     order = [F.col("distance_m"), F.col("neighbour")]
+
+    # How far the nearest within a place's own cube are; one more than asked for, as a member also meets itself.
+    # The join leaves the rows of a cube together, so nothing else is moved.
+    own = searching.withColumns({c: F.expr(f"shiftright(fine_{c}, {LEVELS - 1} - level)") for c in "xyz"})
+    searcher = own.columns
+    nth = F.row_number().over(Window.partitionBy(*searcher).orderBy(*order))
+    own = own.join(offers, [group, *_CELL]).select(*searcher, "neighbour", distance).withColumn("_nth", nth)
+    reach = own.where(F.col("_nth") <= most + 1).groupBy(*searcher).agg(F.max("distance_m").alias("reach_m"))
+
+    met = _cubes_within_reach(reach).join(offers, [group, *_CELL]).select(group, "from_lat", "from_lon", "reach_m", "neighbour", distance)
     nth = F.row_number().over(Window.partitionBy(group, "from_lat", "from_lon").orderBy(*order))
-    close = met.withColumn("_nth", nth).where(F.col("_nth") <= most + 1).drop("_nth")
+    close = met.where("distance_m <= reach_m").drop("reach_m").withColumn("_nth", nth).where(F.col("_nth") <= most + 1).drop("_nth")
     close = close.withColumnsRenamed({"from_lat": "latitude", "from_lon": "longitude"})
     pairs = members.join(close.hint("merge"), place).where(F.col(member) != F.col("neighbour")).select(member, "neighbour", "distance_m").distinct()
     ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy(member).orderBy(*order)))

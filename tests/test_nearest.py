@@ -19,6 +19,40 @@ def test_nothing_is_broadcast(spark):
     assert found.count() == 2 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_of_joins(plan):
+    """Rows that each join of an executed plan returned."""
+    kind = plan.getClass().getSimpleName()
+    inner = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else []
+    inner += [plan.children().apply(i) for i in range(plan.children().size())]
+    own = [plan.metrics().apply("numOutputRows").value()] if kind == "SortMergeJoinExec" else []
+    return own + [n for p in inner for n in rows_of_joins(p)]
+
+
+def test_few_members_are_met(spark):
+    """A member meets those about as near as its neighbours, not whole districts, which would have to be sorted."""
+    rng = random.Random(7)
+    members = spark.createDataFrame([("all", f"m{i}", rng.uniform(40, 42), rng.uniform(-80, -78)) for i in range(3000)],
+                                    "g string, m string, latitude double, longitude double")
+    found = nearest_in_group(members, "g", "m", 5)
+    assert len(found.collect()) == 5 * 3000
+    assert max(rows_of_joins(found._jdf.queryExecution().executedPlan())) < 120 * 3000
+
+
+def test_antipodes_and_repeated_places(spark):
+    """Neighbours are found as far away as can be, and among more members at one place than are asked for."""
+    where = {"n": (90.0, 0.0), "s": (-90.0, 0.0)} | {f"e{i}": (0.0, 10.0) for i in range(9)}
+    groups = {m: "far" if m in "ns" else "near" for m in where} | {"w": "near"}
+    where["w"] = (0.0, -170.0)
+    members = spark.createDataFrame([(groups[m], m, *where[m]) for m in where], "g string, m string, latitude double, longitude double")
+    found = {}
+    for r in sorted(nearest_in_group(members, "g", "m", 5).collect(), key=lambda r: r["rank"]):
+        found.setdefault(r.m, []).append((r.neighbour, r.distance_m))
+    half = math.floor(math.pi * EARTH_RADIUS_M + 0.5)
+    assert found["n"] == [("s", half)] and found["s"] == [("n", half)]
+    assert found["w"] == [(f"e{i}", half) for i in range(5)]
+    assert all(found[f"e{i}"] == [(f"e{j}", 0) for j in range(9) if j != i][:5] for i in range(9))
+
+
 def test_poles_date_line_crowds_and_lone_places(spark):
     rng = random.Random(5)
     places = [(90.0, 0.0), (90.0, 77.0), (-90.0, 0.0), (0.0, 180.0), (0.0, -180.0), (0.00001, -179.99999), (0.0, 0.0)]
