business_keywords: count words over all reviews from the businesses' counts

Symptom: The query shuffled seven times what it read.
Fix: The counts per business and word are stored once and added up per word. Only reviews whose latest rows name several businesses are looked at again, so that they still count once.
Effect: at 1 GB of input CPU 941 -> 760 s, shuffle 4.72 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.13 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4923 -> 4101 s, shuffle 28.74 -> 19.38 GB, spill 11.81 -> 11.22 GB, read 5.69 -> 7.13 GB, longest task 154 -> 157 s, peak JVM execution memory of a task 1879 -> 1879 MB; with hot keys, at 1 GB of input CPU 768 -> 808 s, shuffle 4.33 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.29 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -13,15 +13,20 @@ KEYWORDS = 10
 
 
 def words_of_reviews(reviews: DataFrame) -> DataFrame:
-    """(review_id, business_id, words): the distinct lower-case words of each review's latest delivery, written as a table.
+    """(review_id, business_id, shared, words): the distinct lower-case words of each review's latest delivery, written as a table.
 
-    If several rows share the latest delivery, all of them count.
+    If several rows share the latest delivery, all of them count.  A review is ``shared`` if they name different
+    businesses; it then has a row for each.
     """
-    newest = F.rank().over(Window.partitionBy("review_id").orderBy(F.desc("batch_id")))
+    by_review = Window.partitionBy("review_id")
+    newest = F.rank().over(by_review.orderBy(F.desc("batch_id")))
     latest = reviews.select("review_id", "business_id", "text", newest.alias("nth")).where("nth = 1")
+    # A missing business is one of its own, which the least and greatest of bare ids would leave out.
+    business = F.struct("business_id")
+    latest = latest.withColumn("shared", ~F.min(business).over(by_review).eqNullSafe(F.max(business).over(by_review)))
     words = F.transform(F.regexp_extract_all("text", F.lit(r"\p{L}+"), F.lit(0)), F.lower)
     # Rows are already dealt by review, so this moves nothing.
-    found = latest.groupBy("review_id", "business_id").agg(F.array_distinct(F.flatten(F.collect_list(words))).alias("words"))
+    found = latest.groupBy("review_id", "business_id", "shared").agg(F.array_distinct(F.flatten(F.collect_list(words))).alias("words"))
     return write_table(found, run_folder(reviews.sparkSession, "review-words"))
 
 
@@ -34,11 +39,13 @@ def keywords(reviews: DataFrame, most: int = KEYWORDS) -> DataFrame:
     found = words_of_reviews(reviews)
     spark = reviews.sparkSession
     own = found.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
-    with_word = found.select("business_id", F.explode("words").alias("word")).groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("reviews"))
-    by_review = found.groupBy("review_id").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words"))
-    everywhere = write_table(by_review.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("everywhere")),
-                             run_folder(spark, "word-reviews"))
-    total = by_review.count()
+    listed = found.select("review_id", "business_id", "shared", F.explode("words").alias("word"))
+    with_word = write_table(listed.groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("reviews")), run_folder(spark, "business-words"))
+    # The businesses' counts add up to those of all reviews, less what shared reviews count more than once.
+    surplus = listed.where("shared").groupBy("review_id", "word").agg((1 - F.count(F.lit(1))).alias("reviews"))
+    counts = with_word.select("word", "reviews").unionByName(surplus.select("word", "reviews"))
+    everywhere = write_table(counts.groupBy("word").agg(F.sum("reviews").alias("everywhere")), run_folder(spark, "word-reviews"))
+    total = found.where("NOT shared").count() + found.where("shared").select("review_id").distinct().count()
     counted = lookup(lookup(with_word, everywhere, "word", "inner"), own, "business_id", "inner")
     share = (F.col("reviews") / F.col("n")) / (F.col("everywhere") / F.lit(total))
     weighed = counted.withColumn("weight", F.round(F.col("reviews") * F.log(share), 6))
